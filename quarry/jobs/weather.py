@@ -514,7 +514,7 @@ def import_observations(spark: SparkSession, root: str) -> DataFrame:
 
 # Stations and times used by the example reads of the observation table.
 SCAN_START_STATION = "029070-99999"
-LATEST_STATIONS = ("029070-99999", "010010-99999", "999999-99999")
+LATEST_STATIONS = ("029070-99999", "100000-99999", "100001-27370", "999999-99999")
 LATEST_AS_OF = "1990-06-30 12:00:00"
 
 
