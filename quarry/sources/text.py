@@ -78,7 +78,8 @@ def read_delimited(
 ) -> DataFrame:
     """``parse_delimited`` over text files. Spark's CSV reader is not used: it
     turns empty fields into null even in string columns."""
-    return parse_delimited(spark.read.text(paths).withColumnRenamed("value", "line"), schema, sep, null_token)
+    lines = spark.read.option("lineSep", "\n").text(paths).withColumnRenamed("value", "line")
+    return parse_delimited(lines, schema, sep, null_token)
 
 
 def parse_fixed_width(lines: DataFrame, ranges: str, schema: T.StructType | str, line_col: str = "line") -> DataFrame:
