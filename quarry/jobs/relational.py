@@ -12,10 +12,10 @@ from quarry.session import table
 
 
 def cogroup_customer_orders(spark: SparkSession, root: str) -> DataFrame:
-    grouped = rel.cogroup(
-        table(spark, root, "customer"), table(spark, root, "orders"), "c_custkey", "o_custkey", "c_name", "o_orderkey", "custkey"
+    return rel.cogroup(
+        table(spark, root, "customer"), table(spark, root, "orders"),
+        "c_custkey", "o_custkey", "c_name", "o_orderkey", "custkey", "names", "order_keys",
     )
-    return grouped.select("custkey", F.col("c_name").alias("names"), F.col("o_orderkey").alias("order_keys"))
 
 
 COGROUP_SQL = """

@@ -39,24 +39,36 @@ def join_broadcast(big: DataFrame, small: DataFrame, on: str | list[str], how: s
     return big.join(small, on, how)
 
 
-def cogroup(a: DataFrame, b: DataFrame, a_key: str, b_key: str, a_values: str, b_values: str, key: str = "key") -> DataFrame:
+def cogroup(
+    a: DataFrame,
+    b: DataFrame,
+    a_key: str,
+    b_key: str,
+    a_values: str,
+    b_values: str,
+    key: str = "key",
+    a_out: str | None = None,
+    b_out: str | None = None,
+) -> DataFrame:
     """One row per key of either side with the sorted bag of each side's values.
 
     Each side is grouped on its own (collect_list merges partially), then the
     two grouped sides are full-outer-joined; a missing side is an empty bag.
-    Null keys match nothing and are dropped.
+    Null keys match nothing and are dropped. The bags are named ``a_out`` and
+    ``b_out`` (by default the value columns' names).
     """
-    def bag(df: DataFrame, k: str, v: str) -> DataFrame:
+
+    def bag(df: DataFrame, k: str, v: str, name: str) -> DataFrame:
         # Wrapping each value in a struct keeps null values in the bag; they sort first.
         return df.where(F.col(k).isNotNull()).groupBy(F.col(k).alias(key)).agg(
-            F.sort_array(F.collect_list(F.struct(F.col(v).alias("v")))).alias(f"_{v}")
+            F.sort_array(F.collect_list(F.struct(F.col(v).alias("v")))).alias(name)
         )
 
-    joined = bag(a, a_key, a_values).join(bag(b, b_key, b_values), key, "full")
+    joined = bag(a, a_key, a_values, "_left").join(bag(b, b_key, b_values, "_right"), key, "full")
     out = []
-    for df, v in ((a, a_values), (b, b_values)):
+    for df, v, internal, name in ((a, a_values, "_left", a_out or a_values), (b, b_values, "_right", b_out or b_values)):
         empty = F.array().cast(f"array<{df.schema[v].dataType.simpleString()}>")
-        out.append(F.coalesce(F.transform(f"_{v}", lambda s: s["v"]), empty).alias(v))
+        out.append(F.coalesce(F.transform(internal, lambda s: s["v"]), empty).alias(name))
     return joined.select(key, *out)
 
 
