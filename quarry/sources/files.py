@@ -110,7 +110,8 @@ def _offsets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 offsets.append(start)
                 lines.append(piece.decode("utf-8", errors="replace"))
                 start = stop + 1
-        yield pd.DataFrame({"path": paths, "offset": pd.Series(offsets, dtype="int64"), "line": lines})
+        if paths:
+            yield pd.DataFrame({"path": paths, "offset": pd.Series(offsets, dtype="int64"), "line": lines})
 
 
 def lines_with_offsets(files: DataFrame) -> DataFrame:
@@ -190,6 +191,8 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     lines = text.split("\n")
                     if lines and lines[-1] == "":
                         lines.pop()
+                    if not lines:
+                        continue
                     yield pd.DataFrame(
                         {
                             "archive": archive,
