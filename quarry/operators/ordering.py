@@ -103,9 +103,12 @@ def total_sort(df: DataFrame, key: str, n: int) -> DataFrame:
     """``n`` parts sorted end to end with sampled boundaries, plus part and in-part position.
 
     Spark samples the key to draw boundaries (as a total-order partitioner
-    does), so a skewed key distribution still gives balanced parts.
+    does). A hash of the whole row is a second range key, so one very common
+    key value can be split across adjacent parts instead of filling one.
     """
-    return with_partition_positions(df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    ranged = df.repartitionByRange(n, F.col(key), spread).sortWithinPartitions(key)
+    return with_partition_positions(ranged)
 
 
 def distribute_and_sort(df: DataFrame, key: str, n: int) -> DataFrame:

@@ -46,7 +46,7 @@ def load_partition(df: DataFrame, name: str, spec: dict, location: str) -> None:
 def append_partitions(df: DataFrame, name: str, keys: list[str], location: str) -> None:
     """Append rows to a partitioned table, every key combination as its own partition."""
     spark = df.sparkSession
-    writer = df.repartition(*keys).write.format("parquet").partitionBy(*keys).option("path", location)
+    writer = df.hint("rebalance", *keys).write.format("parquet").partitionBy(*keys).option("path", location)
     if spark.catalog.tableExists(name):
         writer.mode("append").saveAsTable(name)
     else:
