@@ -7,12 +7,12 @@ partitioned by source and checkpointed; each round's scores are partitioned
 the same way and checkpointed, which cuts the lineage (so a lost executor
 costs one round, not the whole history) and lets the next round's join reuse
 the partitioning. Only one number per round, the largest change, reaches the
-driver.
+driver; it is gathered as an observed metric of the checkpoint job itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -66,9 +66,11 @@ def pagerank(
             F.col("score").alias("old"),
             (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("score"),
         )
-        updated = cut_lineage(updated.repartition(n, "url"))
-        change = updated.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
-        changes.append(float(change or 0.0))
+        # The largest change is observed while the round is checkpointed: one job per round.
+        observation = Observation(f"pagerank-round-{len(changes) + 1}")
+        watched = updated.observe(observation, F.max(F.abs(F.col("score") - F.col("old"))).alias("change"))
+        updated = cut_lineage(watched.repartition(n, "url"))
+        changes.append(float(observation.get.get("change") or 0.0))
         scores = updated.select("url", "score")
         if changes[-1] <= tolerance:
             break

@@ -106,3 +106,26 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark):
     assert [r.temperature for r in latest.collect()] == [10]
     parsed_plan = parse_readings(lines).where("status = 'valid'")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in parsed_plan and "ArrowEvalPython" not in parsed_plan
+
+
+def test_pagerank_job_matches_direct_computation_on_table(spark, small_dir):
+    import duckdb
+
+    from quarry.jobs import text as text_jobs
+
+    links = duckdb.sql(f"SELECT src_url, dst_url FROM '{small_dir}/page_links.parquet'").fetchall()
+    want, rounds = direct_pagerank(links)
+    got = {r.url: (r.score, r.rounds) for r in text_jobs.pagerank(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[u][0] - want[u]) < 1e-6 and got[u][1] == rounds for u in want)
+
+
+def test_random_sample_job_bounds(spark, small_dir):
+    import math
+
+    from quarry.jobs import relational
+
+    n = spark.read.parquet(f"{small_dir}/widget_rows.parquet").count()
+    first = sorted(r.id for r in relational.random_sample(spark, small_dir).collect())
+    assert abs(len(first) - n * 0.1) <= 4 * math.sqrt(n * 0.1 * 0.9)
+    assert first == sorted(r.id for r in relational.random_sample(spark, small_dir).collect())
