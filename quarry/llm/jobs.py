@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, packing, secret_scan, simhash, token_store, url_filter
+from quarry.llm import exact_dedup, language, license_scan, packing, secret_scan, simhash, token_store, url_filter, vector_search
 from quarry.llm.arrow import batched, rows
 from quarry.llm.bpe import automaton
 from quarry.llm.words import tokenizer_json
@@ -81,3 +81,20 @@ def secrets_found(spark: SparkSession, root: str) -> DataFrame:
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """A verdict for the URL of every page."""
     return url_filter.judge_urls(table(spark, root, "pages"), block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    languages = language.fit_languages(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "text", "held_out"), languages).drop("text")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every license notice in every document."""
+    return license_scan.find_licenses(table(spark, root, "documents"))
