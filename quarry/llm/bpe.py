@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-from quarry.llm.words import Pieces, slices
+from quarry.llm.words import Pieces, byte_letters, slices
 
 PRE_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -33,13 +33,6 @@ PRE_SPLIT = regex.compile(
 NEVER = 1 << 62
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary, inverted."""
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class BpeAutomaton:
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)

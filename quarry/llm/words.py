@@ -46,17 +46,27 @@ class Pieces(dict):
         return ids
 
 
+def byte_letters() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary, and that byte."""
+    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordIds:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.known = Pieces(self.encoded)
 
     def encoded(self, text: str) -> bytes:
-        if text.isascii() and text.isalpha():  # a plain word needs no normalising but lower case
-            ids = [token.id for token in self.model.tokenize(text.lower())]
+        if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
+            # A word of Latin letters needs no normalising but lower case.
+            letters = text.lower() if text.isascii() else text.lower().encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
