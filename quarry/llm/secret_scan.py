@@ -25,7 +25,7 @@ RANDOM = [
     ("random_hex", rf"(?<![A-Za-z0-9])(?:[0-9A-F]{{{WINDOW},}}|[0-9a-f]{{{WINDOW},}})(?![A-Za-z0-9])", 3.0),
     ("random_text", rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}", 3.7),
 ]
-ALLOWED = r"^[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*$"
+ALLOWED = r"^[+/_=-]*[a-z]?(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[A-Za-z](?![A-Za-z0-9]))[+/_=-]*+)++$"
 SPAN = "array<struct<start: int, rank: int, kind: string, end: int>>"
 MASK = "[SECRET]"
 
@@ -37,7 +37,6 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, keep) -> Column:
     """
     regex = F.lit(pattern)
     matches, between = F.regexp_extract_all(text, regex, F.lit(0)), F.split(text, pattern, -1)
-    empty = F.lit(None).cast("int")
 
     def step(state: Column, i: Column) -> Column:
         start = state["at"] + F.length(F.element_at(between_, i))
