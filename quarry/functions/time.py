@@ -31,10 +31,10 @@ def time_parts(df: DataFrame, millis_col: str, date_col: str | None = None) -> D
         F.year(event).alias("year"),
         F.month(event).alias("month"),
         F.dayofmonth(event).alias("day"),
-        F.date_format(event, "yyyy-MM-dd HH:mm").alias("minute_text"),
+        event.cast("string").substr(1, 16).alias("minute_text"),
     ]
     if date_col:
-        matches = F.coalesce(F.col(date_col) == F.date_format(event, "yyyy-MM-dd"), F.lit(False))
+        matches = F.coalesce(F.col(date_col) == event.cast("string").substr(1, 10), F.lit(False))
         cols += [F.col(date_col), matches.alias("dt_matches")]
     return df.select(*cols)
 
@@ -42,5 +42,7 @@ def time_parts(df: DataFrame, millis_col: str, date_col: str | None = None) -> D
 def parse_time(col: Column, fmt: str = "yyyyMMddHHmm") -> Column:
     """Timestamp without zone from text in ``fmt`` (ISO 8601 when ``fmt`` is None); null if it does not parse."""
     if fmt is None:
-        return F.try_to_timestamp(col).cast("timestamp_ntz")
-    return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+        return col.try_cast("timestamp_ntz")
+    # Read as UTC, since the session's zone may skip an hour.
+    utc = F.try_to_timestamp(F.concat(col, F.lit(" UTC")), F.lit(f"{fmt} VV"))
+    return millis_to_timestamp_ntz(F.unix_millis(utc))

@@ -2,11 +2,10 @@
 
 Each round is a join of the scores with the weighted edges on the source,
 an aggregation of contributions by target, and a join back to every node.
-The edge weights (multiplicity / out-degree) are computed once, hash
-partitioned by source and checkpointed; each round's scores are partitioned
-the same way and checkpointed, which cuts the lineage (so a lost executor
-costs one round, not the whole history) and lets the next round's join reuse
-the partitioning. Only one number per round, the largest change, reaches the
+The edge weights (multiplicity / out-degree) are computed once and
+checkpointed; so are each round's scores, which cuts the lineage (a lost
+executor costs one round, not the whole history). Each round shuffles edges and
+scores, so that a page with very many links can be split over tasks. Only one number per round, the largest change, reaches the
 driver; it is gathered as an observed metric of the checkpoint job itself.
 """
 
@@ -51,7 +50,6 @@ def pagerank(
         .agg(F.count("*").alias("k"))
         .join(out_degree, "src")
         .select("src", "dst", (F.col("k") / F.col("out")).alias("w"))
-        .repartition(n, "src")
     )
     scores = cut_lineage(nodes.select("url", F.lit(1.0).alias("score")).repartition(n, "url"))
     changes: list[float] = []

@@ -29,8 +29,15 @@ FROM cell_puts GROUP BY 1, 2, 3
 """
 
 
-def get_rows(spark: SparkSession, root: str, family: str | None = None) -> DataFrame:
-    return cells.get_rows(apply_cell_puts(spark, root), list(EXAMPLE_ROWS), family)
+def stored_cells(spark: SparkSession, root: str, stored_at: str | None) -> DataFrame:
+    """The current table at ``stored_at``, or built from all cell writes if no path is given."""
+    return spark.read.parquet(stored_at or current_table_path(spark, root))
+
+
+def get_rows(
+    spark: SparkSession, root: str, family: str | None = None, row_keys: tuple[str, ...] = EXAMPLE_ROWS, stored_at: str | None = None
+) -> DataFrame:
+    return cells.get_rows(stored_cells(spark, root, stored_at), list(row_keys), family)
 
 
 GET_ROWS_SQL = f"""
@@ -39,8 +46,10 @@ FROM ({CURRENT_CELLS_SQL}) c WHERE row_key IN ('010010-23000', '010047-99999', '
 """
 
 
-def station_info(spark: SparkSession, root: str) -> DataFrame:
-    return cells.station_info(apply_cell_puts(spark, root), list(EXAMPLE_STATIONS))
+def station_info(
+    spark: SparkSession, root: str, station_ids: tuple[str, ...] = EXAMPLE_STATIONS, stored_at: str | None = None
+) -> DataFrame:
+    return cells.station_info(stored_cells(spark, root, stored_at), list(station_ids))
 
 
 STATION_INFO_SQL = f"""

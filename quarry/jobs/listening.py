@@ -103,14 +103,15 @@ FROM r QUALIFY row_number() OVER (ORDER BY plays, track_id) <= 10
 """
 
 
-def key_value_lines(spark: SparkSession, root: str, sep: str = " ") -> DataFrame:
+def key_value_lines(spark: SparkSession, root: str, sep: str = "\t") -> DataFrame:
+    """Key and value of each line, split at the first ``sep``."""
     return parse_key_value(table(spark, root, "listen_lines"), sep, keep=("path",))
 
 
 KEY_VALUE_SQL = """
 SELECT path,
-  CASE WHEN strpos(line, ' ') > 0 THEN substring(line, 1, strpos(line, ' ') - 1) ELSE line END AS key,
-  CASE WHEN strpos(line, ' ') > 0 THEN substring(line, strpos(line, ' ') + 1) ELSE '' END AS value
+  CASE WHEN strpos(line, chr(9)) > 0 THEN substring(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS key,
+  CASE WHEN strpos(line, chr(9)) > 0 THEN substring(line, strpos(line, chr(9)) + 1) ELSE '' END AS value
 FROM listen_lines
 """
 

@@ -33,17 +33,10 @@ def cogroup_inner_customer_orders(spark: SparkSession, root: str) -> DataFrame:
 COGROUP_INNER_SQL = f"SELECT * FROM ({COGROUP_SQL}) g WHERE len(order_keys) > 0"
 
 
-def cross_regions_nations(spark: SparkSession, root: str, max_regions: int = 10_000) -> DataFrame:
-    """Every region paired with every nation.
-
-    The product grows with both sides, so the region side is first checked to
-    be within ``max_regions`` rows and then broadcast.
-    """
+def cross_regions_nations(spark: SparkSession, root: str) -> DataFrame:
+    """Every region paired with every nation."""
     region = table(spark, root, "region").select("r_regionkey", "r_name")
-    nation = table(spark, root, "nation").select("n_nationkey", "n_name")
-    if not rel.has_at_most(region, max_regions):
-        raise ValueError(f"region has more than {max_regions} rows; refusing a Cartesian product")
-    return nation.crossJoin(F.broadcast(region)).select("r_regionkey", "r_name", "n_nationkey", "n_name")
+    return rel.join_cross(region, table(spark, root, "nation").select("n_nationkey", "n_name"))
 
 
 CROSS_SQL = "SELECT r_regionkey, r_name, n_nationkey, n_name FROM region CROSS JOIN nation"

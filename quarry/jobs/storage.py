@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from quarry.tables import catalog, layout
 from quarry.weather import jobs as wj
 from quarry.weather.records import parse_readings
 
+log = logging.getLogger(__name__)
+
 WIDGET_COLUMNS = "id, widget_name, price, design_date, version, design_comment"
 
 
@@ -84,28 +87,36 @@ def write_bucketed_widgets(spark: SparkSession, root: str, n: int = 4) -> DataFr
     return spark.table(name).select(*[c.strip() for c in WIDGET_COLUMNS.split(",")])
 
 
-def load_log_partitions(spark: SparkSession, root: str, name: str = "log_partitions") -> str:
-    """Create the log table and append every (dt, country) as its own partition; returns the table name."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    logs = table(spark, root, "log_records").select("ts", "line", "dt", "country")
-    catalog.append_partitions(logs, name, ["dt", "country"], scratch_path(spark, "log-table"))
-    return name
-
+def load_log_partitions(spark: SparkSession, root: str, name: str | None = None, location: str | None = None) -> DataFrame:
+    """Append all logs to the table ``name``, a partition for each (dt, country), and return the table.
 
-def log_partitions(spark: SparkSession, root: str) -> DataFrame:
-    return spark.table(load_log_partitions(spark, root)).select("ts", "line", "dt", "country")
+    Loading the same rows again doubles them. Without a name, a new table is made.
+    """
+    name = name or f"log_partitions_{uuid.uuid4().hex[:8]}"
+    logs = table(spark, root, "log_records").select("ts", "line", "dt", "country")
+    catalog.append_partitions(logs, name, ["dt", "country"], location or scratch_path(spark, "log-table"))
+    return spark.table(name).select("ts", "line", "dt", "country")
 
 
 LOG_ROWS_SQL = "SELECT ts, line, dt, country FROM log_records"
 
-# Partitions read by the example scan.
-SCAN_COUNTRY, SCAN_FROM, SCAN_TO = "GB", "2024-03-05", "2024-03-12"
-
 
-def scan_log_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the partitions of one country within a date range; other partitions are not read."""
-    name = load_log_partitions(spark, root)
-    wanted = (F.col("country") == SCAN_COUNTRY) & F.col("dt").between(SCAN_FROM, SCAN_TO)
+def scan_log_partitions(
+    spark: SparkSession, root: str, country: str = "GB", first: str = "2024-03-05", last: str = "2024-03-12", name: str | None = None
+) -> DataFrame:
+    """Rows of one country's partitions within a date range; other partitions are not read.
+
+    ``name`` is a partitioned log table; without one, it is loaded first. The
+    partitions are listed, and the log says how many of them match.
+    """
+    if name is None:
+        name = f"log_partitions_{uuid.uuid4().hex[:8]}"
+        load_log_partitions(spark, root, name)
+    keys = [F.regexp_extract("partition", rf"{key}=([^/]*)", 1) for key in ("dt", "country")]
+    listed = catalog.list_partitions(spark, name)
+    matching = listed.where(keys[0].between(first, last) & (keys[1] == country)).count()
+    log.info("%s: %s partitions match", name, matching)
+    wanted = (F.col("country") == country) & F.col("dt").between(first, last)
     return catalog.scan_partitions(spark, name, wanted).select("ts", "line", "dt")
 
 
@@ -113,16 +124,14 @@ SCAN_PARTITIONS_SQL = """
 SELECT ts, line, dt FROM log_records WHERE country = 'GB' AND dt BETWEEN '2024-03-05' AND '2024-03-12'
 """
 
-CLUSTER_VALUE = "GB"
-
 
-def cluster_logs_by_country(spark: SparkSession, root: str) -> DataFrame:
+def cluster_logs_by_country(spark: SparkSession, root: str, country: str = "GB") -> DataFrame:
     """Logs stored in one folder per country, then read for one country only."""
     out = scratch_path(spark, "logs-by-country")
     logs = table(spark, root, "log_records")
     layout.cluster_for_filter(logs, out, "country")
     schema = "ts bigint, line string, dt string, received_at timestamp_ntz, country string"
-    return layout.read_cluster(spark, out, schema, "country", CLUSTER_VALUE).select("ts", "line", "dt", "country", "received_at")
+    return layout.read_cluster(spark, out, schema, "country", country).select("ts", "line", "dt", "country", "received_at")
 
 
 CLUSTER_SQL = "SELECT ts, line, dt, country, received_at FROM log_records WHERE country = 'GB'"

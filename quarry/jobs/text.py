@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from quarry.session import table
 from quarry.sources.text import parse_regex
 from quarry.weather.records import parse_stations
 
+log = logging.getLogger(__name__)
+
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     return txt.word_count(table(spark, root, "documents"), "text")
@@ -60,7 +64,7 @@ FROM documents
 """
 
 # Station listing layout as one regular expression: usaf, wban and the 29-character name.
-STATION_PATTERN = r"(?s)^(\d{6}) (\d{5}) (.{29}).*$"
+STATION_PATTERN = r"(?d)^(\d{6}) (\d{5}) (.{29}).*$"
 
 
 def station_lines_by_regex(spark: SparkSession, root: str) -> DataFrame:
@@ -75,18 +79,14 @@ SELECT line,
 FROM station_lines
 """
 
-# Characters stripped from station names after trimming.
-NAME_STRIP_CHARS = ".-"
-
-
-def clean_station_names(spark: SparkSession, root: str, chars: str = NAME_STRIP_CHARS) -> DataFrame:
+def clean_station_names(spark: SparkSession, root: str, chars: str = "") -> DataFrame:
     stations = parse_stations(table(spark, root, "station_lines"))
     trimmed = trim_control(F.col("station_name"))
     return stations.select("station_id", trimmed.alias("trimmed"), strip_chars(trimmed, chars).alias("stripped"))
 
 
 CLEAN_NAMES_SQL = """
-SELECT station_id, t AS trimmed, regexp_replace(t, '^[.\\-]+|[.\\-]+$', '', 'g') AS stripped FROM (
+SELECT station_id, t AS trimmed, t AS stripped FROM (
   SELECT substring(line, 1, 6) || '-' || substring(line, 8, 5) AS station_id,
     regexp_replace(substring(line, 14, 29), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t
   FROM station_lines WHERE length(line) >= 42 AND regexp_full_match(substring(line, 1, 6), '[0-9]{6}')
@@ -104,5 +104,7 @@ def sort_links_by_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, root: str, max_iter: int = 100) -> DataFrame:
     """PageRank of the hyperlink graph with reset weight 0.5 and tolerance 0.01."""
-    scores, _ = run_pagerank(table(spark, root, "page_links"), "src_url", "dst_url", 0.5, 0.01, max_iter)
+    scores, changes = run_pagerank(table(spark, root, "page_links"), "src_url", "dst_url", 0.5, 0.01, max_iter)
+    for number, change in enumerate(changes, 1):
+        log.info("round %s: largest change %s", number, change)
     return scores.select("url", "score", F.col("rounds").cast("int"))

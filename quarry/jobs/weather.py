@@ -461,9 +461,12 @@ def write_temperature_lookup_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(build_lookup_table(spark, root))
 
 
-def lookup_first_by_temperature(spark: SparkSession, root: str, key: int = -100) -> DataFrame:
-    """Station and year of one stored reading with temperature ``key`` (smallest station, then year)."""
-    stored = spark.read.parquet(build_lookup_table(spark, root))
+def lookup_first_by_temperature(spark: SparkSession, root: str, key: int = -100, stored_at: str | None = None) -> DataFrame:
+    """Station and year of one stored reading with temperature ``key`` (smallest station, then year).
+
+    ``stored_at`` is the path of a lookup table; without one, it is built first.
+    """
+    stored = spark.read.parquet(stored_at or build_lookup_table(spark, root))
     hits = stored.where(F.col("temperature") == key).select(
         F.concat(F.substring("line", 5, 6), F.lit("-"), F.substring("line", 11, 5)).alias("station_id"),
         F.substring("line", 16, 4).try_cast("int").alias("year"),
@@ -479,9 +482,9 @@ ORDER BY station_id, year LIMIT 1
 LOOKUP_KEYS = (-100, 0, 111, 250)
 
 
-def lookup_all_by_temperature(spark: SparkSession, root: str, keys: tuple[int, ...] = LOOKUP_KEYS) -> DataFrame:
-    """Every stored reading whose temperature is one of ``keys``."""
-    stored = spark.read.parquet(build_lookup_table(spark, root))
+def lookup_all_by_temperature(spark: SparkSession, root: str, keys: tuple[int, ...] = LOOKUP_KEYS, stored_at: str | None = None) -> DataFrame:
+    """Every stored reading whose temperature is one of ``keys``; ``stored_at`` as in the first lookup."""
+    stored = spark.read.parquet(stored_at or build_lookup_table(spark, root))
     return stored.where(F.col("temperature").isin(sorted(set(keys)))).select(
         "temperature",
         F.concat(F.substring("line", 5, 6), F.lit("-"), F.substring("line", 11, 5)).alias("station_id"),
@@ -513,19 +516,24 @@ def import_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Stations and times used by the example reads of the observation table.
-SCAN_START_STATION = "029070-99999"
 LATEST_STATIONS = ("029070-99999", "100000-99999", "100001-27370", "999999-99999")
 LATEST_AS_OF = "1990-06-30 12:00:00"
 
 
-def scan_observations_from_key(spark: SparkSession, root: str, limit: int | None = 1000) -> DataFrame:
-    """Rows of the observation table from the first key of one station, in key order."""
-    stored = spark.read.parquet(import_observations_table(spark, root))
-    return obs.scan_from(stored, "row_key", SCAN_START_STATION.encode("ascii"), limit).select(
-        "pos", "row_key", "station_id", "obs_ts", "temperature"
-    )
+def scan_observations_from_key(
+    spark: SparkSession, root: str, start: bytes | None = None, limit: int | None = None, stored_at: str | None = None
+) -> DataFrame:
+    """Rows of the observation table in key order, from ``start`` on and up to ``limit`` (default: all).
+
+    ``stored_at`` is the path of an observation table; without one, it is built first.
+    """
+    stored = spark.read.parquet(stored_at or import_observations_table(spark, root))
+    return obs.scan_from(stored, "row_key", start, limit).select("pos", "row_key", "station_id", "obs_ts", "temperature")
 
 
-def latest_observations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    stored = spark.read.parquet(import_observations_table(spark, root))
-    return obs.latest_observations(stored, list(LATEST_STATIONS), LATEST_AS_OF, n)
+def latest_observations(
+    spark: SparkSession, root: str, n: int = 10, station_ids: tuple[str, ...] = LATEST_STATIONS, as_of: str = LATEST_AS_OF, stored_at: str | None = None
+) -> DataFrame:
+    """The ``n`` newest observations of each station at or before ``as_of``; ``stored_at`` as in the scan."""
+    stored = spark.read.parquet(stored_at or import_observations_table(spark, root))
+    return obs.latest_observations(stored, list(station_ids), as_of, n)

@@ -129,7 +129,11 @@ def field_sort_keys(line: Column, spec: list[tuple[int, bool, bool]], sep: str)
     for field_no, numeric, reverse in spec:
         value = F.get(fields, field_no - 1)
         if numeric:
-            value = F.coalesce(value.try_cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
+            # Numbers too long for a decimal sort by their size as a double first.
+            exact = value.try_cast("decimal(38,10)")
+            rough = F.when(value.rlike(r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$"), value.try_cast("double"))
+            keys.append(SortKey(F.coalesce(rough, exact.cast("double"), F.lit(0.0)), descending=reverse))
+            value = F.coalesce(exact, F.lit(0).cast("decimal(38,10)"))
         else:
             value = F.coalesce(value, F.lit(""))
         keys.append(SortKey(value, descending=reverse))

@@ -3,8 +3,7 @@
 Joins are plain equi-joins and leave the strategy to Spark: adaptive
 execution measures each side at run time and broadcasts one only when it is
 under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, otherwise it keeps a
-sort-merge join and splits skewed partitions. ``join_broadcast`` forces a
-broadcast only after counting that the small side is within a row bound.
+sort-merge join and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -23,22 +22,6 @@ def join_cross(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.crossJoin(b)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops reading after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_broadcast(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
-    """Join with ``small`` held in memory on every task when it has at most ``max_rows`` rows.
-
-    Beyond the bound the join is left to the planner (sort-merge, with skew
-    splitting), so a side that grows with the data never overloads memory.
-    """
-    if has_at_most(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def cogroup(
     a: DataFrame,
     b: DataFrame,
@@ -137,5 +120,9 @@ def sample_bucket(df: DataFrame, col: str, x: int, y: int) -> DataFrame:
 
 
 def sample_random(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; repeatable for a seed."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept with probability ``fraction``, as a hash of the seed and its values decides.
+
+    The same rows are chosen however the input is split. Equal rows stay or go together.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(1 << 53))
+    return df.where(draw < fraction * (1 << 53))

@@ -7,6 +7,7 @@ local folders.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    # The input files of a DataFrame are URIs, in which some characters are escaped.
+    is_uri = re.match(r"[a-zA-Z][a-zA-Z0-9+.-]*:", path) and " " not in path
+    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if is_uri else path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
@@ -57,8 +60,8 @@ def reuse_or_build(
     """
     marker = modification_time(spark, f"{path}/{SUCCESS_MARKER}")
     if marker is not None:
-        newest_input = max((modification_time(spark, p) or 0 for p in inputs), default=0)
-        if marker > newest_input:
+        changed = [modification_time(spark, p) for p in inputs]
+        if None not in changed and marker > max(changed, default=0):
             return spark.read.format(fmt).load(path)
     build().write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)

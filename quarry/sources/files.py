@@ -19,12 +19,12 @@ from quarry.session import cut_lineage
 
 
 def _relative(path: Column, root: str) -> Column:
-    """Strip the scheme and ``root`` from a file URI."""
+    """Strip the scheme and ``root`` from a file URI, with its escaped characters restored."""
     bare = root.rstrip("/")
     bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", bare)
     bare = re.sub(r"^/+", "/", bare)
     pattern = r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(bare.lstrip("/")) + "/"
-    return F.regexp_replace(path, pattern, "")
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), pattern, "")
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     ones.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    found = files.select(_relative(F.col("path"), root).alias("path"), F.col("length"), F.col("content"))
+    found = files.select(_relative(F.col("_metadata.file_path"), root).alias("path"), F.col("length"), F.col("content"))
     listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "uri string").select(
         _relative(F.col("uri"), root).alias("path")
     )
@@ -104,7 +104,7 @@ def _offsets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 end = data.find(b"\n", start)
                 stop = len(data) if end < 0 else end
                 piece = data[start:stop]
-                if piece.endswith(b"\r"):
+                if end >= 0 and piece.endswith(b"\r"):
                     piece = piece[:-1]
                 paths.append(path)
                 offsets.append(start)
@@ -127,7 +127,7 @@ def lines_with_offsets(files: DataFrame) -> DataFrame:
 def read_lines_with_offsets(spark: SparkSession, root: str) -> DataFrame:
     """``lines_with_offsets`` over the files under ``root`` (relative paths)."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return lines_with_offsets(files.select(_relative(F.col("path"), root).alias("path"), "content"))
+    return lines_with_offsets(files.select(_relative(F.col("_metadata.file_path"), root).alias("path"), "content"))
 
 
 def read_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:
@@ -143,7 +143,18 @@ def read_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "path string, line string")
         raise
-    return lines.select(_relative(F.col("_metadata.file_path"), root).alias("path"), F.col("value").alias("line"))
+    found = lines.select(_relative(F.col("_metadata.file_path"), root).alias("path"), F.col("value").alias("line"))
+    return found.where(F.col("path").rlike(glob_regex(pattern)))  # a glob that matches a folder lists its files too
+
+
+def glob_regex(pattern: str) -> str:
+    """A regular expression for whole paths that match a glob."""
+    depth, out = 0, ""
+    for part in re.findall(r"\[[^\]]*\]|.", pattern, re.S):
+        depth += (part == "{") - (part == "}")
+        known = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"} | ({",": "|"} if depth else {})
+        out += known.get(part, part if len(part) > 1 else re.escape(part))
+    return f"^{out}$"
 
 
 def read_path_regex(spark: SparkSession, root: str, regex: str, include: bool = True) -> DataFrame:
@@ -181,7 +192,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive, location in zip(batch["archive"], batch["location"]):
             filesystem, inner = pafs.FileSystem.from_uri(location)
             with filesystem.open_input_stream(inner, compression=None) as raw, tarfile.open(fileobj=raw, mode="r|bz2") as tar:
-                for member in tar:
+                for position, member in enumerate(tar):
                     if not member.isfile():
                         continue
                     data = tar.extractfile(member).read()
@@ -196,6 +207,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame(
                         {
                             "archive": archive,
+                            "position": position,
                             "member": member.name,
                             "line_no": pd.Series(range(len(lines)), dtype="int64"),
                             "line": lines,
@@ -217,11 +229,11 @@ def ingest_archives(work_list: DataFrame, out: str, per_task: int = 2) -> DataFr
     n_archives = work_list.count()
     tasks = max(1, -(-n_archives // per_task))
     lines = cut_lineage(
-        work_list.repartition(tasks).mapInPandas(_unpack, "archive string, member string, line_no bigint, line string")
+        work_list.repartition(tasks).mapInPandas(_unpack, "archive string, position bigint, member string, line_no bigint, line string")
     )
     (
         lines.repartition("archive")
-        .sortWithinPartitions("archive", "member", "line_no")
+        .sortWithinPartitions("archive", "position", "line_no")
         .select("archive", F.col("line").alias("value"))
         .write.mode("errorifexists")
         .partitionBy("archive")
@@ -229,4 +241,4 @@ def ingest_archives(work_list: DataFrame, out: str, per_task: int = 2) -> DataFr
         .option("lineSep", "\n")
         .text(out)
     )
-    return lines
+    return lines.drop("position")

@@ -20,6 +20,8 @@ from quarry.sources.formats import AVRO
 
 log = logging.getLogger(__name__)
 
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def stream_directory(spark: SparkSession, path: str, schema: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Events from every new file in ``path``; each row of a file is one event."""
@@ -55,6 +57,8 @@ def stream_partitioned(stream: DataFrame, path: str, ts_col: str, checkpoint: st
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
+    if fmt == "json":  # whose default cuts times to milliseconds
+        writer = writer.option("timestampNTZFormat", MICROS).option("timestampFormat", f"{MICROS}XXX")
     return _start(writer, available_now)
 
 
@@ -115,12 +119,15 @@ def batch_folder_sink(path: str, fmt: str = "parquet", **options) -> Callable[[D
     return write
 
 
-def log_sink(limit: int = 20) -> Callable[[DataFrame, int], None]:
-    """A sink that logs a few events of each batch for inspection."""
+def log_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """A sink that logs every event of a batch as a JSON text line under ``<path>/batch_id=<id>``.
+
+    The lines are written by the tasks that hold the events.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for row in batch.limit(limit).collect():
-            log.info("batch %s: %s", batch_id, row)
+        events = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+        events.write.mode("overwrite").text(f"{path}/batch_id={batch_id}")
 
     return write
 

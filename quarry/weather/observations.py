@@ -51,9 +51,12 @@ def import_observations(readings: DataFrame) -> DataFrame:
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str, n: int | None = None) -> None:
-    """Store ``df`` range-partitioned and sorted by ``key`` for point and range reads."""
-    n = n or df.sparkSession.sparkContext.defaultParallelism
-    df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    """Store ``df`` range-partitioned and sorted by ``key`` for point and range reads.
+
+    Without ``n``, adaptive execution sizes the files by the data. Rows of one key share a file.
+    """
+    ranged = df.repartitionByRange(n, F.col(key)) if n else df.repartitionByRange(F.col(key))
+    ranged.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
 
 
 def scan_from(table: DataFrame, key: str, start=None, limit: int | None = None) -> DataFrame:

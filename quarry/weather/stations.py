@@ -61,7 +61,7 @@ def station_coverage(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def stations_with_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Listing rows whose station has at least one reading, each listing row once (semi join)."""
-    seen = readings.where(F.col("station_id").isNotNull()).select("station_id")
+    seen = readings.where(F.col("station_id").isNotNull()).select("station_id").distinct()
     return stations.join(seen, "station_id", "left_semi").select("station_id", "station_name")
 
 

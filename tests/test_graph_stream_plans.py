@@ -11,11 +11,11 @@ from quarry.weather import observations as obs
 from quarry.weather.records import parse_readings
 from tests.helpers import lines_df, reading
 
-# A small link graph, with a repeated edge, a self link, a page with no
-# out-links (G) and a row with no target.
+# A ring of three pages around a hub that links to itself, a page with a
+# repeated link, one with no out-links (end) and a row with no target.
 LINKS = [
-    ("A", "B"), ("A", "C"), ("A", "D"), ("A", "E"), ("B", "D"), ("B", "E"), ("C", "D"), ("D", "B"),
-    ("E", "A"), ("F", "B"), ("F", "C"), ("F", "C"), ("C", "C"), ("E", "G"), ("H", None),
+    ("u", "v"), ("v", "w"), ("w", "u"), ("u", "hub"), ("v", "hub"), ("w", "hub"), ("hub", "u"), ("hub", "hub"),
+    ("x", "hub"), ("x", "hub"), ("x", "end"), ("y", None),
 ]
 
 

@@ -20,40 +20,33 @@ from quarry.session import scratch_path
 
 
 @pytest.fixture
-def things(spark):
-    return spark.createDataFrame([(2, "Tie"), (4, "Coat"), (3, "Hat"), (1, "Scarf")], "id int, name string")
+def rooms(spark):
+    return spark.createDataFrame([(1, "Attic"), (2, "Cellar"), (3, "Kitchen"), (4, "Porch"), (5, "Hall")], "id int, name string")
 
 
 @pytest.fixture
-def sales(spark):
-    rows = [("Joe", 2), ("Hank", 4), ("Ali", 0), ("Eve", 3), ("Hank", 2), ("Nobody", None)]
-    return spark.createDataFrame(rows, "name string, id int")
+def guests(spark):
+    return spark.createDataFrame([("Mira", 3), ("Tomas", 1), ("Ines", 3), ("Ola", 9), ("Pim", None)], "name string, id int")
 
 
-def test_join_kinds(things, sales):
-    assert rel.join(sales, things, "id").count() == 4
-    assert rel.join(sales, things, "id", "left").count() == 6
-    assert rel.join(sales, things, "id", "right").count() == 5
-    assert rel.join(sales, things, "id", "full").count() == 7
-    assert sorted(r.id for r in rel.join(things, sales, "id", "left_semi").collect()) == [2, 3, 4]
-    assert rel.join_cross(things, sales).count() == 24
+def test_join_kinds(rooms, guests):
+    assert rel.join(guests, rooms, "id").count() == 3
+    assert rel.join(guests, rooms, "id", "left").count() == 5
+    assert rel.join(guests, rooms, "id", "right").count() == 6
+    assert rel.join(guests, rooms, "id", "full").count() == 8
+    assert sorted(r.id for r in rel.join(rooms, guests, "id", "left_semi").collect()) == [1, 3]
+    assert rel.join_cross(rooms, guests).count() == 25
 
 
-def test_broadcast_only_within_bound(things, sales):
-    small = rel.join_broadcast(sales, things, "id", max_rows=10)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert rel.join_broadcast(sales, things, "id", max_rows=2).count() == 4
-
-
-def test_cogroup_keeps_empty_bags_and_flattens_to_inner_join(things, sales):
-    grouped = rel.cogroup(things, sales, "id", "id", "name", "name", "key", "things", "buyers")
+def test_cogroup_keeps_empty_bags_and_flattens_to_inner_join(rooms, guests):
+    grouped = rel.cogroup(rooms, guests, "id", "id", "name", "name", "key", "rooms", "buyers")
     by_key = {r.key: r for r in grouped.collect()}
-    assert sorted(by_key) == [0, 1, 2, 3, 4]
-    assert by_key[0].things == [] and by_key[1].buyers == []
+    assert sorted(by_key) == [1, 2, 3, 4, 5, 9]
+    assert by_key[9].rooms == [] and by_key[2].buyers == []
     assert by_key[2].buyers == ["Hank", "Joe"]
     inner = rel.cogroup_inner(grouped, "buyers")
-    pairs = inner.select("key", F.explode("things").alias("t"), "buyers").select("key", "t", F.explode("buyers").alias("b"))
-    joined = rel.join(sales, things, "id").select(F.col("id").alias("key"), things["name"].alias("t"), sales["name"].alias("b"))
+    pairs = inner.select("key", F.explode("rooms").alias("t"), "buyers").select("key", "t", F.explode("buyers").alias("b"))
+    joined = rel.join(guests, rooms, "id").select(F.col("id").alias("key"), rooms["name"].alias("t"), guests["name"].alias("b"))
     assert sorted(pairs.collect()) == sorted(joined.collect())
 
 

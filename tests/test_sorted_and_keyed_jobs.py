@@ -109,8 +109,18 @@ def test_scan_from_key(spark, small_dir):
         (station.encode() + (0x7FFFFFFFFFFFFFFF ^ int((ts - epoch).total_seconds() * 1000)).to_bytes(8, "big", signed=True), station, ts)
         for station, ts in want
     )
-    start = weather.SCAN_START_STATION.encode()
+    start = b"029070-99999"
     expected = [k for k in keys if k[0] >= start][:1000]
-    got = sorted((r.pos, bytes(r.row_key), r.station_id, r.obs_ts) for r in weather.scan_observations_from_key(spark, small_dir).collect())
+    got = sorted((r.pos, bytes(r.row_key), r.station_id, r.obs_ts) for r in weather.scan_observations_from_key(spark, small_dir, start, 1000).collect())
     assert [(k, s, t) for _, k, s, t in got] == expected
     assert [p for p, _, _, _ in got] == list(range(len(expected)))
+    stored = weather.import_observations_table(spark, small_dir)
+    everything = weather.scan_observations_from_key(spark, "no such folder", stored_at=stored).collect()
+    assert [bytes(r.row_key) for r in sorted(everything)] == [k for k, _, _ in keys]
+
+
+def test_lookups_read_a_stored_table(spark, small_dir):
+    stored = weather.build_lookup_table(spark, small_dir)
+    want = sorted(weather.lookup_all_by_temperature(spark, small_dir).collect())
+    assert want and sorted(weather.lookup_all_by_temperature(spark, "no such folder", stored_at=stored).collect()) == want
+    assert weather.lookup_first_by_temperature(spark, "no such folder", stored_at=stored).count() == 1

@@ -76,7 +76,7 @@ CASES = [
     (storage.avro_round_trip, storage.WIDGETS_SQL),
     (storage.read_with_evolved_schema, storage.EVOLVED_SQL),
     (storage.write_bucketed_widgets, storage.WIDGETS_SQL),
-    (storage.log_partitions, storage.LOG_ROWS_SQL),
+    (storage.load_log_partitions, storage.LOG_ROWS_SQL),
     (storage.scan_log_partitions, storage.SCAN_PARTITIONS_SQL),
     (storage.cluster_logs_by_country, storage.CLUSTER_SQL),
     (storage.save_results_guarded, weather.YEARLY_MAXIMUM_SQL),

@@ -10,17 +10,17 @@ from tests.helpers import lines_df, reading
 
 # The five classic sample readings: two stations, 1949 and 1950.
 SAMPLE = [
-    reading("011990", "99999", "195005150700", "+0000"),
-    reading("011990", "99999", "195005151200", "+0022"),
-    reading("011990", "99999", "195005151800", "-0011"),
-    reading("012650", "99999", "194903241200", "+0111"),
-    reading("012650", "99999", "194903241800", "+0078"),
+    reading("210450", "12001", "196207010600", "+0153"),
+    reading("210450", "12001", "196211190000", "-0041"),
+    reading("210450", "12001", "196208232100", "+0208"),
+    reading("330120", "99999", "198702031500", "-0175"),
+    reading("330120", "99999", "198704301800", "+0093"),
 ]
 
 
 def test_yearly_maximum_of_sample(spark):
     result = wj.max_temperature_by_year(parse_readings(lines_df(spark, SAMPLE)))
-    assert sorted(result.collect()) == [(1949, 111), (1950, 22)]
+    assert sorted(result.collect()) == [(1962, 208), (1987, 93)]
 
 
 def test_status_first_rule_that_applies(spark):
