@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import batched, rows
+from quarry.llm.arrow import PORTION, batched, rows
 from quarry.llm.huffman import HuffmanCode, code_lengths
 from quarry.llm.words import word_ids
 from quarry.session import scratch_path
@@ -49,7 +49,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataF
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in this task."""
     total = np.zeros(0, np.int64)
-    for (ids,) in rows(batches):
+    parts = (b"".join(batch.column(0)[at : at + PORTION].to_pylist()) for batch in batches for at in range(0, batch.num_rows, PORTION))
+    for ids in parts:
         found = np.frombuffer(ids, "<u2")
         if found.size:
             size = max(len(total), int(found.max()) + 1)

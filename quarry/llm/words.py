@@ -12,6 +12,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -28,12 +29,18 @@ class Pieces(dict):
     """Piece of text to its ids, as little-endian unsigned 32-bit integers.
 
     A word and the marks that close it are looked up apart, so that only the
-    word takes room. The dictionary starts anew when it is full.
+    word takes room. When the dictionary is full, the half that came last goes:
+    frequent words tend to come early.
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
 
+    def forget_half(self) -> None:
+        early = list(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(early)
+
     def __missing__(self, piece: str) -> bytes:
         core = piece.rstrip(CLOSING)
         if core != piece and core[-1:].isalpha():
@@ -41,7 +48,7 @@ class Pieces(dict):
         ids = self.encode(piece)
         if len(piece) <= CACHED_CHARS:
             if len(self) >= CACHED_PIECES:
-                self.clear()
+                self.forget_half()
             self[piece] = ids
         return ids
 
