@@ -43,7 +43,7 @@ def test_cogroup_keeps_empty_bags_and_flattens_to_inner_join(rooms, guests):
     by_key = {r.key: r for r in grouped.collect()}
     assert sorted(by_key) == [1, 2, 3, 4, 5, 9]
     assert by_key[9].rooms == [] and by_key[2].buyers == []
-    assert by_key[2].buyers == ["Hank", "Joe"]
+    assert by_key[3].buyers == ["Ines", "Mira"]
     inner = rel.cogroup_inner(grouped, "buyers")
     pairs = inner.select("key", F.explode("rooms").alias("t"), "buyers").select("key", "t", F.explode("buyers").alias("b"))
     joined = rel.join(guests, rooms, "id").select(F.col("id").alias("key"), rooms["name"].alias("t"), guests["name"].alias("b"))
