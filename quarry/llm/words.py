@@ -16,7 +16,7 @@ from itertools import islice
 
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 450_000
+CACHED_PIECES = 650_000
 CACHED_CHARS = 64
 SLICE_CHARS = 1_000_000
 # Marks that end a word's letters without joining them in any way.
