@@ -53,9 +53,15 @@ def count_rows(puts: DataFrame) -> DataFrame:
 
 
 def row_lines(current: DataFrame) -> DataFrame:
-    """Each row as (row_key, qualifiers sorted, map qualifier -> value) for text export."""
+    """Each row as (row_key, qualifiers sorted, map qualifier -> value) for text export.
+
+    A map holds a qualifier once, so of families that share one the newest cell is kept;
+    of equal versions, that of the last family.
+    """
+    newest = F.max_by("value", F.struct("version", "family")).alias("value")
+    cells = current.groupBy("row_key", "qualifier").agg(newest)
     entry = F.struct(F.col("qualifier").alias("k"), F.col("value").alias("v"))
-    return current.groupBy("row_key").agg(F.array_sort(F.collect_list(entry)).alias("entries")).select(
+    return cells.groupBy("row_key").agg(F.array_sort(F.collect_list(entry)).alias("entries")).select(
         "row_key",
         F.transform("entries", lambda e: e["k"]).alias("qualifiers"),
         F.map_from_entries("entries").alias("cells"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.listening import tracks
+from quarry.operators import custom
 from quarry.operators.ordering import SortKey, bottom_k, field_sort_keys, sorted_with_position, top_k
 from quarry.session import scratch_path, table
 from quarry.sinks.files import write_delimited
@@ -135,3 +138,52 @@ def sort_lines_by_fields(spark: SparkSession, root: str) -> DataFrame:
     lines = table(spark, root, "listen_lines").select("line")
     keys = field_sort_keys(F.col("line"), LINE_SORT_SPEC, " ")
     return sorted_with_position(lines, keys).select("pos", "line")
+
+
+def weekly_track_chart(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Weekly chart of the most played tracks, with last week's position and weeks on the chart."""
+    return tracks.weekly_chart(table(spark, root, "listen_lines"), k)
+
+
+def daily_listens_external_programs(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and skips per day, computed by external mapper, combiner and reducer programs."""
+    scripts = os.path.join(os.path.dirname(os.path.abspath(tracks.__file__)), "scripts")
+    mapper, adder = (
+        custom.python_command(custom.ship_program(spark, os.path.join(scripts, name)))
+        for name in ("daily_listens_map.py", "daily_listens_sum.py")
+    )
+    # The programs exchange lines, so a tab in a path or a line break in a text must not pass for a separator.
+    lines = table(spark, root, "listen_lines").select(
+        F.translate("path", "\t\n", "  ").alias("path"), F.translate("line", "\n", "\r").alias("line")
+    )
+    columns = "date STRING, plays STRING, skips STRING"
+    totals = custom.pipe_map_reduce(lines, mapper, columns, adder, columns, key="date", combiner=adder)
+    return totals.select(F.col("date").cast("date"), F.col("plays").cast("bigint"), F.col("skips").cast("bigint"))
+
+
+# Lines with integer counts and a real date in their path.
+DATED_LISTENS_SQL = f"""
+SELECT day, TRY_CAST(s[2] AS BIGINT) AS track_id, TRY_CAST(s[3] AS BIGINT) + TRY_CAST(s[4] AS BIGINT) AS plays,
+  TRY_CAST(s[5] AS BIGINT) AS skips
+FROM (
+  SELECT string_split(line, ' ') AS s,
+    TRY_CAST(nullif(regexp_extract(path, '(^|/)listens/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2), '') AS DATE) AS day
+  FROM listen_lines) x
+WHERE day IS NOT NULL AND len(s) >= 5 AND {" AND ".join(f"regexp_full_match(s[{i}], '-?[0-9]+')" for i in range(2, 6))}
+"""
+
+DAILY_LISTENS_SQL = f"""
+SELECT day AS date, CAST(sum(plays) AS BIGINT) AS plays, CAST(sum(skips) AS BIGINT) AS skips FROM ({DATED_LISTENS_SQL}) d GROUP BY day
+"""
+
+WEEKLY_CHART_SQL = f"""
+WITH weekly AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, track_id, CAST(sum(plays) AS BIGINT) AS plays
+  FROM ({DATED_LISTENS_SQL}) d GROUP BY ALL HAVING sum(plays) > 0),
+chart AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, track_id) AS INTEGER) AS position
+  FROM weekly QUALIFY position <= 100)
+SELECT c.week_start, c.position, c.track_id, c.plays, before.position AS previous_position,
+  (SELECT count(*) FROM chart o WHERE o.track_id = c.track_id AND o.week_start <= c.week_start) AS weeks_on_chart
+FROM chart c LEFT JOIN chart before ON before.track_id = c.track_id AND before.week_start = c.week_start - 7
+"""

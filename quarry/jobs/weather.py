@@ -404,6 +404,7 @@ def max_temperature_external_scripts(spark: SparkSession, root: str) -> DataFram
         custom.python_command(reducer),
         "year STRING, max_temperature STRING",
         key="year",
+        combiner=custom.python_command(reducer),  # the maximum of maxima is the maximum
     )
     return result.select(F.col("year").cast("int").alias("year"), F.col("max_temperature").cast("int").alias("max_temperature"))
 

@@ -14,7 +14,7 @@ share of all lines never gathers its raw lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -86,3 +86,37 @@ def listen_reject_counts(listens: DataFrame) -> DataFrame:
         F.count_if(~(F.col("rule_l") & F.col("rule_t"))).alias("n_invalid"),
         F.count_if(F.col("rule_l") & (F.col("scrobbles") <= 0) & (F.col("radio") <= 0)).alias("n_no_play"),
     )
+
+
+def path_date(path: Column) -> Column:
+    """The date in a path such as ``listens/2009-01-31/part-00000``; null without a real one."""
+    text = F.regexp_extract(path, r"(?:^|/)listens/((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    return text.try_cast("date")
+
+
+def weekly_chart(lines: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most played tracks of each week (from Monday), with their history on the chart.
+
+    Lines (path, line) count if track, scrobbles, radio and skip are integers and the path
+    holds a date. Equal plays rank by the smaller track id; tracks without plays are left out.
+    """
+    fields = F.split("line", " ", -1)
+    numbers = [F.when(F.get(fields, i).rlike(r"^-?[0-9]+\z"), F.get(fields, i).try_cast("bigint")) for i in range(1, 5)]
+    plays = lines.select(
+        F.trunc(path_date(F.col("path")), "week").alias("week_start"),
+        *[number.alias(name) for number, name in zip(numbers, ("track_id", "scrobbles", "radio", "skip"))],
+    ).dropna()
+    weekly = plays.groupBy("week_start", "track_id").agg(F.sum(F.col("scrobbles") + F.col("radio")).alias("plays")).where("plays > 0")
+    # The rank filter right after the window lets every task drop all but its own k first rows.
+    by_plays = Window.partitionBy("week_start").orderBy(F.desc("plays"), "track_id")
+    chart = weekly.withColumn("position", F.row_number().over(by_plays)).where(F.col("position") <= k)
+    history = Window.partitionBy("track_id").orderBy("week_start")
+    week_before = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
+    return chart.select(
+        "week_start",
+        "position",
+        "track_id",
+        "plays",
+        F.when(week_before, F.lag("position").over(history)).alias("previous_position"),
+        F.row_number().over(history).cast("bigint").alias("weeks_on_chart"),
+    )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -43,25 +44,38 @@ def pipe_rows(df: DataFrame, command: str, output_schema: str) -> DataFrame:
     The program reads rows on stdin and writes tab-separated lines that are
     typed by ``output_schema`` (for example ``'year STRING, temperature STRING'``).
     """
-    view = f"pipe_input_{abs(hash((command, output_schema))) % 10**8}"
+    spark, view = df.sparkSession, f"pipe_input_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c in df.columns)
-    return df.sparkSession.sql(
+    piped = spark.sql(
         f"SELECT TRANSFORM({cols}) {_TAB_FORMAT} USING '{command}' AS ({output_schema}) {_TAB_FORMAT} FROM {view}"
     )
+    spark.catalog.dropTempView(view)
+    return piped
 
 
-def pipe_map_reduce(df: DataFrame, mapper: str, map_schema: str, reducer: str, reduce_schema: str, key: str) -> DataFrame:
+def pipe_map_reduce(
+    df: DataFrame, mapper: str, map_schema: str, reducer: str, reduce_schema: str, key: str, combiner: str | None = None
+) -> DataFrame:
     """External mapper, then a shuffle that groups and sorts by ``key``, then an external reducer.
 
     The reducer of each task reads the lines of whole groups, sorted by key,
-    as a streaming reducer expects.
+    as a streaming reducer expects. A ``combiner`` reads and writes the mapper's
+    columns; it runs on each task's own lines, sorted by key, before the shuffle,
+    so that a key which fills many lines sends few.
     """
     mapped = pipe_rows(df, mapper, map_schema)
+    if combiner:
+        mapped = pipe_rows(mapped.sortWithinPartitions(key), combiner, map_schema)
     grouped = mapped.repartition(F.col(key)).sortWithinPartitions(key)
     return pipe_rows(grouped, reducer, reduce_schema)
 
 
+# Partial results that a task gathers before it combines them, and the groups in
+# which the combined states of one key meet before the last merge.
+STATES_HELD, MERGE_GROUPS = 64, 64
+
+
 def aggregate_custom(
     df: DataFrame,
     keys: list[str],
@@ -69,21 +83,39 @@ def aggregate_custom(
     merge: Callable[[pd.DataFrame], pd.DataFrame],
     partial_schema: str,
     result_schema: str,
+    combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
 ) -> DataFrame:
-    """A user aggregate in two phases, like a combiner and a reducer.
+    """A user aggregate in phases, like a combiner and a reducer.
+
+    ``partial`` turns each Arrow batch of a task into partial states per key;
+    the states are shuffled by key and ``merge`` folds all states of one key into
+    the result row. Only states cross the shuffle.
 
-    ``partial`` turns each Arrow batch of a task into partial states per key
-    (one row per key in the batch); the partial rows are shuffled by key and
-    ``merge`` folds all partial rows of one key into the result row. Only
-    partial states cross the shuffle, so a hot key costs one row per batch.
+    ``combine`` folds states of any keys into fewer states of the same form. With it,
+    each task combines its batches, and the states of a key are combined in separate
+    groups of tasks first, so that no task has to hold all states of a hot key.
     """
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
         for batch in batches:
-            if len(batch):
+            if not len(batch):
+                continue
+            if combine is None:
                 yield partial(batch)
+                continue
+            held.append(partial(batch))
+            if len(held) == STATES_HELD:
+                held = [combine(pd.concat(held))]
+        if held:
+            yield combine(pd.concat(held))
 
     states = df.mapInPandas(partials, partial_schema)
+    if combine:
+        spread = states.withColumn("_merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+        states = spread.groupBy(*keys, "_merge_group").applyInPandas(
+            lambda group: combine(group.drop(columns="_merge_group")), partial_schema
+        )
     return states.groupBy(*keys).applyInPandas(merge, result_schema)
 
 

@@ -45,6 +45,8 @@ def _typed(value: Column, data_type: T.DataType, null_token: str | None) -> Colu
         return value
     # Empty text is null for every non-string type; bad values become null.
     value = F.when(value == "", F.lit(None)).otherwise(value)
+    if isinstance(data_type, T.IntegralType):  # a cast would also take padded numbers and fractions
+        value = F.when(value.rlike(r"^[+-]?[0-9]+\z"), value)
     return value.try_cast(data_type)
 
 

@@ -33,6 +33,26 @@ def missing_percentage(readings: DataFrame) -> DataFrame:
     )
 
 
+def unparsable_value_counts(lines: DataFrame, columns: dict[str, tuple[int, int]], line_col: str = "line") -> DataFrame:
+    """Rows per column and distinct text that is not an integer, for columns at character ranges.
+
+    ``columns`` gives the first and last position of each column, from 1. An integer is
+    written in digits with at most one sign before them. A line that ends before a column
+    does counts under a null value. Values that parse are dropped before the shuffle.
+    """
+    line = F.col(line_col)
+    values = []
+    for name, (start, end) in columns.items():
+        text = F.when(F.length(line) >= end, F.substring(line, start, end - start + 1))
+        values.append(F.struct(F.lit(name).alias("column_name"), text.alias("raw_value")))
+    return (
+        lines.select(F.inline(F.array(*values)))
+        .where(~F.coalesce(F.col("raw_value").rlike(r"^[+-]?[0-9]+\z"), F.lit(False)))
+        .groupBy("column_name", "raw_value")
+        .agg(F.count("*").alias("n"))
+    )
+
+
 def with_metrics(df: DataFrame, name: str, **metrics):
     """Attach named counts that are gathered while another job runs over ``df``.
 

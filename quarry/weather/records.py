@@ -61,6 +61,14 @@ def epoch_millis(ts_ntz: Column) -> Column:
     )
 
 
+def observation_date(line: Column) -> Column:
+    """Positions 16-23 (``yyyyMMdd``) as a date; null if the calendar has no such day."""
+    text = _cut(line, 16, 8)
+    dashed = F.concat_ws("-", _cut(text, 1, 4), _cut(text, 5, 2), _cut(text, 7, 2))
+    # The calendar has no year 0, but Spark's does.
+    return F.when(text.rlike(r"^(?!0000)[0-9]{8}$"), dashed.try_cast("date"))
+
+
 def reading_columns(line: Column) -> dict[str, Column]:
     """Fields of one hourly reading line, keyed by column name.
 

@@ -5,6 +5,7 @@ import datetime
 
 import duckdb
 
+from quarry.cells.table import row_lines
 from quarry.jobs import listening, text, weather
 
 
@@ -124,3 +125,10 @@ def test_lookups_read_a_stored_table(spark, small_dir):
     want = sorted(weather.lookup_all_by_temperature(spark, small_dir).collect())
     assert want and sorted(weather.lookup_all_by_temperature(spark, "no such folder", stored_at=stored).collect()) == want
     assert weather.lookup_first_by_temperature(spark, "no such folder", stored_at=stored).count() == 1
+
+
+def test_exported_rows_keep_one_cell_of_a_shared_qualifier(spark):
+    cells = [("r", "a", "q", 2, "new"), ("r", "b", "q", 1, "old"), ("r", "b", "p", 1, "x")]
+    current = spark.createDataFrame(cells, "row_key string, family string, qualifier string, version long, value string")
+    row = row_lines(current).first()
+    assert row.qualifiers == ["p", "q"] and row.cells == {"p": "x", "q": "new"}

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from quarry.jobs import cells, listening, relational, storage, text, weather
+from quarry.jobs import cells, climate, listening, relational, storage, text, weather
 from tests.helpers import rows, sql_rows
 
 CASES = [
@@ -39,6 +39,15 @@ CASES = [
     (weather.write_temperature_lookup_table, weather.CLEAN_READINGS_SQL),
     (weather.lookup_first_by_temperature, weather.LOOKUP_FIRST_SQL),
     (weather.lookup_all_by_temperature, weather.LOOKUP_ALL_SQL),
+    (climate.monthly_temperature_anomalies, climate.ANOMALIES_SQL),
+    (climate.monthly_temperature_percentiles, climate.PERCENTILES_SQL),
+    (climate.station_reporting_gaps, climate.GAPS_SQL),
+    (climate.observation_inventory, climate.INVENTORY_SQL),
+    (climate.station_locations, climate.LOCATIONS_SQL),
+    (climate.unparsable_value_counts, climate.UNPARSABLE_SQL),
+    (climate.load_weather_readings, climate.LOAD_REPORT_SQL),
+    (listening.weekly_track_chart, listening.WEEKLY_CHART_SQL),
+    (listening.daily_listens_external_programs, listening.DAILY_LISTENS_SQL),
     (listening.track_statistics, listening.TRACK_STATISTICS_SQL),
     (listening.unique_listeners, listening.UNIQUE_LISTENERS_SQL),
     (listening.track_totals, listening.TRACK_TOTALS_SQL),
