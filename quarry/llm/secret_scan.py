@@ -5,7 +5,8 @@ access key and a long hexadecimal string. Other random-looking strings are found
 by the Shannon entropy of a sliding window. Its sum over character counts is
 carried along: each step adds the character that enters and takes off the one
 that leaves. Strings made of whole words and numbers, as in paths and names, are
-on an allow-list.
+on an allow-list, unless they go from letters to digits, or from a letter to one
+that rarely follows it in words, as often as random strings do.
 """
 
 from __future__ import annotations
@@ -26,6 +27,19 @@ RANDOM = [
     ("random_text", rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}", 3.7),
 ]
 ALLOWED = r"^[+/_=-]*[a-z]?(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[A-Za-z](?![A-Za-z0-9]))[+/_=-]*+)++$"
+# Letters, each with those that rarely or never follow it in words of European languages.
+UNLIKELY = (
+    "aq bdfgjkmnpqtvwxz cbfgjmnpqvwx djkpqx ej fbdhjkmnpqvwxz gcdfjkmpqvwxz hcfgjkpqvxz ihiwy jbcdfghjlmnpqrstvwxyz kbcdfgjkmpqtvwxz lhjqrxz mdghjkqrtvwxz "
+    "nqx ojq pbcdfgjkmnvwxz qabcdefghijklmnopqstvwxyz rjqx sjvx tgjkqvx uhjquwy vbcdfghjklmnpqrstuvxyz wcfgjkmpqtuvz xbdfghjklmnoqrsuvwxz yghjkqvxy zbcdfghjklmnpqrstuvwx"
+).split()
+ODD_STEP = "|".join(
+    [rf"[{one[0]}{one[0].upper()}](?=[{one[1:]}])|{one[0].upper()}(?=[{one[1:].upper()}])" for one in UNLIKELY]
+    + ["[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"]
+)
+# Words and numbers have at most one odd step in so many characters.
+STEADY = 5
+# Random strings in one case have fewer characters to choose from, so their windows reach less.
+ONE_CASE, ONE_CASE_BITS = r"^(?:[a-z0-9]*[g-z][a-z0-9]*|[A-Z0-9]*[G-Z][A-Z0-9]*)$", 3.4
 SPAN = "array<struct<start: int, rank: int, kind: string, end: int>>"
 MASK = "[SECRET]"
 
@@ -72,6 +86,13 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - least / window
 
 
+def looks_random(string: Column, bits: float, allowed: str = ALLOWED) -> Column:
+    """Whether a string is no row of words and numbers and has a window of so much entropy."""
+    steady = F.regexp_count(string, F.lit(ODD_STEP)) * STEADY <= F.length(string)
+    least = F.when(string.rlike(ONE_CASE), F.least(F.lit(bits), F.lit(ONE_CASE_BITS))).otherwise(F.lit(bits))
+    return ~(string.rlike(allowed) & steady) & (window_entropy(string) >= least)
+
+
 def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     """Add ``known_spans`` and ``random_spans`` (code points, end exclusive) to the rows.
 
@@ -91,7 +112,7 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
         part = lambda match: F.regexp_extract(match, pattern, group) if group else match
         own = searched(own, rank, kind, pattern, lambda match, i: F.length(part(match)) >= least)
     for rank, (kind, pattern, bits) in enumerate(RANDOM, len(KNOWN)):
-        own = searched(own, rank, kind, pattern, lambda match, i: ~match.rlike(allowed) & (window_entropy(match) >= bits))
+        own = searched(own, rank, kind, pattern, lambda match, i: looks_random(match, bits, allowed))
     known = F.array_sort(F.concat(*(F.col(f"{kind}_spans") for kind, *_ in KNOWN)))
     own = own.withColumn("known_spans", known)
     random = F.array_sort(F.concat(*(F.col(f"{kind}_spans") for kind, *_ in RANDOM)))
