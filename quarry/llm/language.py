@@ -94,15 +94,27 @@ class LanguageFilter:
         return self.languages[best], float(shares[best])
 
 
+def shares(counts: dict[str, int], most: int) -> dict[str, float]:
+    """The part of each language's texts to take, about ``most`` in all: all of a small language, equally many of the others."""
+    taken, left = {}, most
+    for number, lang in enumerate(sorted(counts, key=counts.get)):
+        own = min(counts[lang], left / (len(counts) - number))
+        taken[lang], left = own / counts[lang], left - own
+    return taken
+
+
 def fit_languages(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> LanguageFilter:
-    """Learn from ``text`` and ``lang`` of about ``fit_docs`` rows, chosen by a hash of the text.
+    """Learn from ``text`` and ``lang`` of about ``fit_docs`` rows, chosen for each language by a hash of the text.
 
     An n-gram belongs to a language if at least two of its texts hold it, and if
     it is not ten times as common in texts of another language.
     """
     labelled = labelled.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    known = labelled.count()
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= (1 << 30) * fit_docs / max(known, 1))
+    part = shares(dict(labelled.groupBy("lang").count().collect()), fit_docs)
+    if not part:
+        return LanguageFilter([], [])
+    parts = F.create_map(*(F.lit(value) for pair in part.items() for value in pair))
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= (1 << 30) * F.element_at(parts, F.col("lang")))
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many of this task's texts each n-gram occurs; as n-gram 0, the number of texts."""
