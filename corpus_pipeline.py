@@ -7,7 +7,7 @@ last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, jobs, language, secret_scan, simhash
@@ -28,21 +28,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``, which is written first so that its size is known."""
-    path = scratch_path(docs.sparkSession, "dropped")
-    dropped.select("doc_id").write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Each ``row`` under a stored ``key`` of its own, as ids may be missing or repeated."""
+    path = scratch_path(docs.sparkSession, "keyed")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def one_of_each(keyed: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The rows without those of each ``group`` of ``key`` that are not its ``best``; other rows stay."""
+    spark, folder = keyed.sparkSession, scratch_path(keyed.sparkSession, "groups")
+    groups.join(keyed.select("key", F.col("row.doc_id").alias("doc_id")), "key").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    stays = members.groupBy("group").agg(best.alias("best")).select("best.key")
+    # Written first, so that its size is known.
+    members.join(stays, "key", "left_anti").select("key").write.parquet(f"{folder}/dropped")
+    return keyed.join(spark.read.parquet(f"{folder}/dropped"), "key", "left_anti").select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
-    return without(docs, exact_dedup.deduplicate(docs).where("not kept"))
+    """Of equal texts, keep one row with the largest id."""
+    keyed = with_keys(docs)
+    copies = exact_dedup.deduplicate(keyed.select(F.col("key").alias("doc_id"), "row.text")).where("group_size > 1")
+    return one_of_each(keyed, copies.selectExpr("doc_id AS key", "keep_id AS group"), F.max(F.struct("doc_id", "key")))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """Of each group of near copies, keep one row with the smallest id."""
+    keyed = with_keys(docs)
+    near = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))
+    return one_of_each(keyed, near.selectExpr("doc_id AS key", "component_id AS group"), smallest)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
