@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from quarry.llm import exact_dedup, jobs, language, secret_scan, simhash
 from quarry.session import scratch_path, table
 
-# A text this long of which less than this share is in any known language is no prose.
-FOREIGN_CHARS, FOREIGN_SHARE = 200, 0.2
+# A text of which less than this share is in any known language is no prose.
+FOREIGN_SHARE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and longer ones in no known language; fill missing labels."""
+    """Drop documents without letters and those in no known language; fill missing labels.
+
+    Both need a score that is two standard errors from ``FOREIGN_SHARE``, so short
+    texts stay as they are unless their few n-grams are clear.
+    """
     languages = language.fit_languages(docs)
     if not languages.languages:
         return docs  # no label to learn from
-    found = language.identify(docs, languages)
-    foreign = (F.length("text") >= FOREIGN_CHARS) & (F.col("score") < FOREIGN_SHARE)
+    found = language.identify(docs, languages, count=True)
+    # N-grams that overlap say the same, so only one in ``GRAM`` counts.
+    error = F.sqrt(FOREIGN_SHARE * (1 - FOREIGN_SHARE) * language.GRAM / F.greatest("n_grams", F.lit(1)))
+    foreign, known = F.col("score") < FOREIGN_SHARE - 2 * error, F.col("score") > FOREIGN_SHARE + 2 * error
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & ~foreign)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return kept.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def with_keys(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from quarry.llm.arrow import batched, rows
 from quarry.llm.words import slices
@@ -77,6 +77,10 @@ class LanguageFilter:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its corrected share of the text's n-grams; ties go to the first by name."""
+        return self.measure(text)[:2]
+
+    def measure(self, text: str | None) -> tuple[str, float, int]:
+        """As ``predict``, and the number of the text's n-grams."""
         counts, total, any_letter = np.zeros(len(self.languages)), 0, False
         for part in slices(text or ""):
             hashes, has_letter = grams(part)
@@ -88,10 +92,10 @@ class LanguageFilter:
             counts += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(counts))]
             total += len(hashes)
         if not any_letter or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, total
         shares = ((counts / max(total, 1) - self.by_chance) / (1 - self.by_chance)).clip(0, 1)
         best = int(shares.argmax())
-        return self.languages[best], float(shares[best])
+        return self.languages[best], float(shares[best]), total
 
 
 def shares(counts: dict[str, int], most: int) -> dict[str, float]:
@@ -139,20 +143,22 @@ def fit_languages(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> LanguageFilt
     return LanguageFilter(languages, members)
 
 
-def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the rows (columns of ``docs`` with these names give way).
+def identify(docs: DataFrame, languages: LanguageFilter, count: bool = False) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to the rows, and ``n_grams`` if they are to be
+    counted (columns of ``docs`` with these names give way).
 
     Texts that are null or hold no letter are ``und`` with score 0.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(languages)  # a few megabytes, from a bounded sample
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("n_grams", LongType())][: 3 if count else 2]
+    names, kinds = [field.name for field in added], [pa.string(), pa.float64(), pa.int64()]
 
     def predict(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shipped.value
         for batch in texts:
-            found = [own.predict(text) for (text,) in rows([batch.select(["text"])])]
-            columns = [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
+            found = [own.measure(text) for (text,) in rows([batch.select(["text"])])]
+            columns = [pa.array([f[i] for f in found], kinds[i]) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names])
 
-    own = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
-    schema = StructType([*own.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return own.mapInArrow(predict, schema)
+    own = docs.drop(*names).withColumn("text", F.col("text").cast("string"))
+    return own.mapInArrow(predict, StructType([*own.schema, *added]))
