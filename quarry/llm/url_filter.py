@@ -85,7 +85,8 @@ def judge_urls(pages: DataFrame, block: list[str], allow: list[str], fit_rows: i
     known, n_blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
     if 0 < n_blocked < known:
         chosen = labelled.where(F.pmod("draw", F.lit(1 << 20)) < (1 << 20) * fit_rows / known)
-        chosen = chosen.select("features", "blocked").coalesce(4)
+        # Dealt anew, so that all tasks share the scan and only the sample moves.
+        chosen = chosen.select("features", "blocked").repartition(4)
         model = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=7).fit(chosen)
         share = vector_to_array("probability")[1]
         featured = model.transform(featured)
