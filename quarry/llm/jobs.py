@@ -9,7 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, language, license_scan, packing, secret_scan, simhash, token_store, url_filter, vector_search
+from quarry.llm import (
+    decontamination, exact_dedup, hard_negatives, language, license_scan, packing, secret_scan, simhash, source_divergence, token_store,
+    url_filter, vector_search,
+)
 from quarry.llm.arrow import batched, rows
 from quarry.llm.bpe import automaton
 from quarry.llm.words import tokenizer_json
@@ -98,3 +101,24 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every license notice in every document."""
     return license_scan.find_licenses(table(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how much of it lies in passages of benchmark items, and of which."""
+    found = decontamination.find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
+    return found.select(
+        "row.doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh one is given the next label."""
+    vectors = table(spark, root, "embeddings").withColumn("label", F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and each source's telling terms."""
+    return source_divergence.source_divergence(table(spark, root, "documents"))
