@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.plain_words import byte_rows, word_bytes, word_lists
@@ -23,7 +23,7 @@ from quarry.session import scratch_path
 
 LETTERS = word_bytes(digits=False)
 HELD_TERMS = 500_000
-TREE_TERMS, TREE_SOURCES = 1 << 15, 32
+TREE_TERMS, TREE_SOURCES = 1 << 13, 32
 SCALE, SMOOTHING = 10**9, 2
 COUNTS = "lang string, source string, term string, n long, texts long"
 COUNT_SCHEMA = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("texts", pa.int64())])
@@ -138,6 +138,12 @@ def share(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
     return 1 + SCALE * (counts + SMOOTHING) // total
 
 
+def share_sql(n: str, total: str) -> Column:
+    """As ``share``, of a language with ``v`` terms."""
+    of = lambda scale: f"1 + {scale} * ({n} + {SMOOTHING}) div ({total} + {SMOOTHING} * v)"
+    return F.expr(f"if({n} < {2**62 // SCALE}, {of(f'{SCALE}L')}, {of(f'cast({SCALE} as decimal(38, 0))')})")
+
+
 def _compare_sources(group: pa.Table) -> pa.Table:
     """The part of each pair's divergence that one block of terms gives, from two blocks of sources.
 
@@ -206,18 +212,17 @@ def source_divergence(docs: DataFrame, min_texts: int = 10, top: int = 10) -> Da
     # Every term's block and its place there.
     blocked = terms.join(langs, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks"))
     frequent_first = Window.partitionBy("lang", "block").orderBy(F.desc("n_lang"), "term")
-    placed = blocked.select("lang", "term", "n_lang", "block", (F.row_number().over(frequent_first) - 1).alias("place"))
-    own = stored(counts.join(placed, ["lang", "term"]).select("lang", "source", "term", "n", "n_lang", "block", "place"), "own")
+    placed = blocked.select("lang", "term", share_sql("n_lang", "total_lang").alias("q"), "block", (F.row_number().over(frequent_first) - 1).alias("place"))
+    own = stored(counts.join(placed, ["lang", "term"]).select("lang", "source", "term", "n", "q", "block", "place"), "own")
     totals = own.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     numbered = sources.join(totals, ["lang", "source"], "left").join(langs, "lang").select(
-        "lang", "source", F.coalesce("n", F.lit(0)).alias("n_source"), "v", "total_lang", "blocks", "sides",
+        "lang", "source", F.coalesce("n", F.lit(0)).alias("n_source"), "v", "blocks", "sides",
         F.pmod(F.xxhash64("source"), "sides").alias("side"), F.monotonically_increasing_id().alias("number"),
     )
     sources = stored(numbered, "sources")
 
-    of_group = lambda n, total: F.expr(f"1 + cast({SCALE} as decimal(38, 0)) * ({n} + {SMOOTHING}) div ({total} + {SMOOTHING} * v)")
-    shares = own.join(sources.drop("side", "sides", "blocks", "number"), ["lang", "source"]).select(
-        "lang", "source", F.col("term").alias("item"), of_group("n", "n_source").alias("p"), of_group("n_lang", "total_lang").alias("q")
+    shares = own.join(sources.select("lang", "source", "n_source", "v"), ["lang", "source"]).select(
+        "lang", "source", F.col("term").alias("item"), share_sql("n", "n_source").alias("p"), "q"
     )
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     apart = F.expr("(p - q) * (p - q) div (p + q)").alias("value")
