@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.best import NO_ID, Best
 from quarry.session import scratch_path
 
 CODES, PLANES = 4, 4
 ANCHORS = 8192
 PAIRS = 1 << 21
-NONE, NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 CODED = "vec_id long, label long, vector array<long>, bits binary, alignments array<double>, coded double, rest double"
 RESULT = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
@@ -99,22 +99,6 @@ class Anchors:
         return estimate, error + 1e-9 * self.norm[own, None] * (rows["rest"] + rows["coded"]) + 1e-6
 
 
-class Best:
-    """The ``k`` highest scores of each slot with their ids, ties to smaller ids."""
-
-    def __init__(self, slots: int, k: int):
-        self.scores, self.ids = np.full((slots, k), NONE), np.full((slots, k), NO_ID)
-
-    def add(self, slots: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        k, known = self.scores.shape[1], np.unique(slots)
-        slots = np.concatenate([np.repeat(known, k), slots])
-        scores, ids = np.append(self.scores[known], scores), np.append(self.ids[known], ids)
-        order = np.lexsort((ids, ~scores, slots))
-        first = np.searchsorted(slots[order], known)
-        chosen = order[first[:, None] + np.arange(k)]
-        self.scores[known], self.ids[known] = scores[chosen], ids[chosen]
-
-
 def _columns(batch: pa.RecordBatch, start: int, size: int) -> dict[str, np.ndarray]:
     part = batch.slice(start, size)
     matrix = lambda name, kind: part[name].flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(part.num_rows, -1)
@@ -152,7 +136,7 @@ def _negatives(batches: Iterator[pa.RecordBatch], anchors: Anchors, positive: np
     for rows in _portions(batches, anchors):
         floor = np.maximum(low, best.scores[:, -1].reshape(positive.shape))
         least = np.where(usable, floor, NO_ID).min(axis=1, initial=NO_ID)
-        most = np.where(usable, high, NONE).max(axis=1, initial=NONE)
+        most = np.where(usable, high, -NO_ID).max(axis=1, initial=-NO_ID)
         estimate, error = anchors.intervals(np.arange(len(anchors.ids)), rows)
         near = (estimate + error >= least[:, None]) & (estimate - error <= most[:, None])
         anchor, row = np.nonzero(near & (anchors.labels[:, None] != rows["labels"]))
@@ -167,9 +151,7 @@ def _search(coded: DataFrame, find: Callable[[Iterator[pa.RecordBatch]], Best],
     """Every task's best rows by ``slot``, merged: ``slot``, ``rank``, ``vec_id`` and ``score``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = find(batches)
-        slot, rank = np.nonzero(best.ids != NO_ID)
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(best.ids[slot, rank]), pa.array(best.scores[slot, rank])], ["slot", "vec_id", "score"])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in find(batches).found()], ["slot", "vec_id", "score"])
 
     found = coded.mapInArrow(search, "slot long, vec_id long, score long")
     order = Window.partitionBy("slot").orderBy(F.desc("score"), "vec_id")

@@ -1,6 +1,6 @@
 """Language identification with one bit-sliced Bloom filter for all languages.
 
-The filter's slots hold one bit for each language. Three slots, joined by AND,
+The filter's slots hold one bit for each language, in words of 64 languages. Three slots, joined by AND,
 name all languages that a letter n-gram belongs to. A text counts its n-grams
 for each language; the share that false positives explain is taken off, and the
 largest share decides.
@@ -62,17 +62,19 @@ class LanguageFilter:
     """The languages, and the filter's slots with one bit for each."""
 
     def __init__(self, languages: list[str], members: list[np.ndarray]):
-        if len(languages) > 64:
-            raise ValueError("A slot holds at most 64 languages")
         self.languages = languages
         # 16 slots for each n-gram of the largest language keep false positives under one in a hundred.
         self.bits = max(10, int(16 * max(map(len, members), default=1)).bit_length())
+        # One array of slots for every 64 languages.
         kind = np.uint8 if len(languages) <= 8 else np.uint64
-        self.slots = np.zeros(1 << self.bits, kind)
+        self.slots = [np.zeros(1 << self.bits, kind) for _ in range(0, len(languages), 64)]
+        filled = []
         for i, hashes in enumerate(members):
+            slots, bit = self.slots[i // 64], kind(1 << i % 64)
             for slot in _slots(hashes, self.bits):
-                self.slots[slot] |= kind(1 << i)
-        filled = [np.count_nonzero(self.slots >> kind(i) & kind(1)) / len(self.slots) for i in range(len(languages))]
+                slots[slot] |= bit
+        for i in range(len(languages)):
+            filled.append(np.count_nonzero(self.slots[i // 64] & kind(1 << i % 64)) / (1 << self.bits))
         self.by_chance = np.array(filled) ** HASHES
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -86,10 +88,11 @@ class LanguageFilter:
             hashes, has_letter = grams(part)
             any_letter |= has_letter
             first, *others = _slots(hashes, self.bits)
-            masks = self.slots[first]
-            for slot in others:
-                masks &= self.slots[slot]
-            counts += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(counts))]
+            for start, slots in zip(range(0, len(counts), 64), self.slots):
+                masks = slots[first]
+                for slot in others:
+                    masks &= slots[slot]
+                counts[start : start + 64] += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(min(64, len(counts) - start))]
             total += len(hashes)
         if not any_letter or not self.languages:
             return UNKNOWN, 0.0, total

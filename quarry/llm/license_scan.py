@@ -3,7 +3,8 @@
 Windows of a notice's length slide over each text. A window and a notice that
 share one of their MinHash bands meet; the exact share of the notice's shingles
 that the window holds then decides. Numbers in a notice, such as its version,
-must all be there. Of notices that overlap in a text, the one that fits best counts.
+must all be there. Notices shorter than a shingle, such as tags in source files, have
+to occur word for word. Of notices that overlap in a text, the one that fits best counts.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ VERBS = ["Licensed", "Released", "Distributed", "Available", "Published", "Provi
 
 
 def _under(*names: str) -> list[str]:
-    """Usual wordings for "under" each of the names, in five words or more."""
+    """Usual wordings for "under" each of the names."""
     found = []
     for name in names:
         for start in ("under the", "under"):
@@ -37,6 +38,7 @@ def _under(*names: str) -> list[str]:
             missing = SHINGLE - len(short.split())
             before = [""] if missing <= 0 else VERBS if missing == 1 else [f"{be} {verb}" for be in ("is", "are") for verb in VERBS]
             found += [f"{words} {short}".strip() for words in before if missing <= 2]
+            found += [f"{verb} {short}" for verb in VERBS if missing > 1]
     return found
 
 
@@ -71,7 +73,7 @@ ATTRIBUTION = {
 }
 # License to its wordings. A wording with a version is longer than one without, so it fits better.
 NOTICES = {
-    **{tag: [f"under the GNU {name}", f"under GNU {name}"] for tag, name in (("GPL", GPL), ("LGPL", LGPL), ("AGPL", AGPL))},
+    **{tag: [f"under the GNU {name}", f"under GNU {name}", *_under(tag, f"{tag} license")] for tag, name in (("GPL", GPL), ("LGPL", LGPL), ("AGPL", AGPL))},
     "MIT": [*_under("MIT License", "MIT", "terms of the MIT License", "Expat License"), "The MIT License (MIT) Copyright"],
     "MIT (grant)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "ISC": [
@@ -104,6 +106,9 @@ NOTICES = {
     ],
     "Unlicense": [*_under("Unlicense", "Unlicense License", "terms of the Unlicense"), "This is free and unencumbered software released into the public domain"],
 }
+for _name in [name for name in NOTICES if "(" not in name]:
+    _tags = [_name, f"{_name}-only", f"{_name}-or-later"] if "GPL" in _name else [_name]
+    NOTICES[_name] = [*NOTICES[_name], *(f"SPDX-License-Identifier: {tag}" for tag in _tags)]
 MARKS = 1 << 20
 EDGES = "\"'`.,;:!?()[]{}<>*#|%&$/\\-_=+~"
 CACHED_WORDS = 500_000
@@ -123,10 +128,10 @@ class WordHashes(dict):
         return value
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    size = max(0, len(words) - SHINGLE + 1)
+def _shingles(words: np.ndarray, length: int = SHINGLE) -> np.ndarray:
+    size = max(0, len(words) - length + 1)
     mixed = words[:size].copy()
-    for i in range(1, SHINGLE):
+    for i in range(1, length):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[i : i + size]
     return mixed
 
@@ -142,18 +147,25 @@ class Notices:
         # For each size, the notices by band, and marks that tell most other bands apart at once.
         self.by_band: dict[int, dict[tuple[int, int], list[int]]] = {}
         self.marks: dict[int, np.ndarray] = {}
+        # Notices shorter than a shingle, by their number of words and their hash.
+        self.short: dict[int, dict[int, str]] = {}
         for name, text in [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else dict.fromkeys(texts))]:
             hashes, places = self.words(text.split())
             shingles = _shingles(hashes)
             if not len(shingles):
-                raise ValueError(f"{name} has fewer than {SHINGLE} words")
+                if len(hashes) < 2:
+                    raise ValueError(f"{name} has fewer than two words")
+                [whole] = _shingles(hashes, len(hashes)).tolist()
+                self.short.setdefault(len(hashes), {}).setdefault(whole, name)
+                self.marks.setdefault(-len(hashes), np.zeros(MARKS, bool))[whole % MARKS] = True
+                continue
             numbers = [h for h, place in zip(hashes, places) if re.search("[0-9]", text.split()[place])]
             [(size, bands)] = self.bands(shingles, [len(shingles)])
             own = self.by_size.setdefault(size, [])
             for row, band in enumerate(bands[: self.rows(size), 0].tolist()):
                 self.by_band.setdefault(size, {}).setdefault((row, band), []).append(len(own))
                 self.marks.setdefault(size, np.zeros(MARKS, bool))[band % MARKS] = True
-            own.append((name, np.unique(shingles), np.array(numbers, np.uint64)))
+            own.append((name, *np.unique(shingles, return_index=True), np.array(numbers, np.uint64)))
 
     @staticmethod
     def rows(size: int) -> int:
@@ -179,11 +191,13 @@ class Notices:
     def find(self, words: list[str]) -> list[tuple[str, int, int, float]]:
         """License, first word, end word and containment of each notice, left to right."""
         hashes, places = self.words(words)
-        shingles = _shingles(hashes)
-        if not len(shingles):
-            return []
-        hits = []
-        for size, bands in self.bands(shingles, sorted(self.by_size)):
+        shingles, hits = _shingles(hashes), []
+        for length, known in self.short.items():
+            wholes = _shingles(hashes, length)
+            for first in np.nonzero(self.marks[-length][wholes % np.uint64(MARKS)])[0].tolist():
+                if name := known.get(int(wholes[first])):
+                    hits.append((length / 10, first, first + length, name, 1.0))  # less than any longer notice
+        for size, bands in self.bands(shingles, sorted(self.by_size)) if len(shingles) else ():
             step = max(1, size // 10)
             bands = bands[: self.rows(size)]
             # Every tenth of a notice's length, and the last window.
@@ -193,22 +207,22 @@ class Notices:
                 for notice in self.by_band[size].get((row, int(bands[row, window])), ()):
                     met.setdefault(notice, set()).add(window)
             for notice, windows in met.items():
-                name, own, numbers = self.by_size[size][notice]
+                name, own, place, numbers = self.by_size[size][notice]
                 end = 0
                 for window in sorted(windows):
                     start = max(end, window * step - size)
-                    around = shingles[start : window * step + 2 * size]
-                    width = min(len(around), size + size // 4)
-                    if not width:
+                    around = shingles[start : window * step + 3 * size]
+                    found = np.minimum(np.searchsorted(own, around), len(own) - 1)
+                    at = np.nonzero(own[found] == around)[0]
+                    # Where the notice would begin for each of its shingles: most agree if it is there.
+                    begins = at - place[found[at]]
+                    votes = np.unique(begins[begins + start <= window * step + size], return_counts=True)
+                    if not len(votes[0]):
                         continue
-                    # The stretch that holds most of the notice may lie beside the window.
-                    best = int(np.convolve(np.isin(around, own), np.ones(width, int), "valid").argmax())
-                    part = around[best : best + width]
-                    held = np.isin(part, own)
-                    share = len(np.unique(part[held])) / len(own)
+                    at = at[np.abs(begins - votes[0][votes[1].argmax()]) <= size // 4]
+                    share = len(np.unique(around[at])) / len(own)
                     if share >= CONTAINMENT:
-                        inside = np.nonzero(held)[0] + start + best
-                        first, end = int(inside[0]), int(inside[-1]) + 1
+                        first, end = start + int(at[0]), start + int(at[-1]) + 1
                         if np.isin(numbers, hashes[first : end + SHINGLE - 1]).all():
                             hits.append((share * share * len(own), first, end + SHINGLE - 1, name, share))
         chosen: list[tuple] = []
@@ -228,8 +242,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str | list[str]] = NOTICES
     ``end`` (code points, end exclusive) and ``containment``.
 
     Case and marks around words don't matter. Documents without a notice, with a
-    null text or with fewer than five words have no row. ``notices`` maps names
-    to a text of five words or more, or to several.
+    null text or with fewer than two words have no row. ``notices`` maps names
+    to a text of two words or more, or to several.
     """
     items = tuple((name, texts if isinstance(texts, str) else tuple(texts)) for name, texts in notices.items())
 

@@ -11,6 +11,8 @@ that rarely follows it in words, as often as random strings do.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ KNOWN = [
     ("hex", r"[0-9a-f]{24,}", 24, 0),
 ]
 WINDOW = 20
+# Characters by which a long string is worked through.
+PART = 200
 # Character class, its strings, and the entropy in bits that a window of a random string reaches.
 RANDOM = [
     ("random_hex", rf"(?<![A-Za-z0-9])(?:[0-9A-F]{{{WINDOW},}}|[0-9a-f]{{{WINDOW},}})(?![A-Za-z0-9])", 3.0),
@@ -65,32 +69,42 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, keep) -> Column:
     return matches, between, F.when(F.size(matches_) > 0, found).otherwise(F.array().cast(SPAN))
 
 
-def window_entropy(string: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits, of any ``window`` characters in a row."""
-    weight = lambda n: F.when(n < 2, F.lit(0.0)).otherwise(n * F.log2(n))
+def _parts(string: Column, window: int) -> Column:
+    """The string in parts that overlap by a window, so that each step reads a short text however long the string is."""
+    return F.regexp_extract_all(string, F.lit(f"(?s)(?=(.{{1,{PART + window - 1}}})).{{1,{PART}}}"), F.lit(1))
+
+
+def _entropy(part: Column, window: int) -> Column:
+    """The largest entropy of a window in a short text; the sum of n * log2(n) over character counts is carried along."""
+    weight = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    added = F.array(*(F.lit(weight[n] - weight[n - 1]) for n in range(1, window + 1)))  # by the n-th of a character
     count = lambda within, char: F.length(within) - F.length(F.replace(within, char, F.lit("")))
 
     def step(state: Column, i: Column) -> Column:
-        before = F.substring(string, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        leaves, enters = F.substring(string, i - window, F.lit(1)), F.substring(string, i, F.lit(1))
-        full = i > window
-        n = count(before, leaves)
-        less = F.when(full, weight(n - 1) - weight(n)).otherwise(0.0)
-        n = count(before, enters) - F.when(full & (leaves == enters), 1).otherwise(0)
-        total = state["total"] + less + weight(n + 1) - weight(n)
+        leaves, enters = F.substring(part, i - window, F.lit(1)), F.substring(part, i, F.lit(1))
+        before = F.substring(part, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+        after = F.substring(part, F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window)))
+        less = F.when(i > window, F.element_at(added, count(before, leaves))).otherwise(0.0)
+        # The character that enters is counted after the other one has left.
+        total = state["total"] - less + F.element_at(added, count(after, enters))
         least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
         return F.struct(total.alias("total"), least.alias("least"))
 
     first = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.length(string)), first, step, lambda state: state["least"])
+    least = F.aggregate(F.sequence(F.lit(1), F.length(part)), first, step, lambda state: state["least"])
     return F.log2(F.lit(float(window))) - least / window
 
 
+def window_entropy(string: Column, window: int = WINDOW) -> Column:
+    """The largest Shannon entropy, in bits, of any ``window`` characters in a row."""
+    return F.array_max(F.transform(_parts(string, window), lambda part: _entropy(part, window)))
+
+
 def looks_random(string: Column, bits: float, allowed: str = ALLOWED) -> Column:
     """Whether a string is no row of words and numbers and has a window of so much entropy."""
     steady = F.regexp_count(string, F.lit(ODD_STEP)) * STEADY <= F.length(string)
     least = F.when(string.rlike(ONE_CASE), F.least(F.lit(bits), F.lit(ONE_CASE_BITS))).otherwise(F.lit(bits))
-    return ~(string.rlike(allowed) & steady) & (window_entropy(string) >= least)
+    return ~(string.rlike(allowed) & steady) & F.exists(_parts(string, WINDOW), lambda part: _entropy(part, WINDOW) >= least)
 
 
 def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:

@@ -66,8 +66,7 @@ def write_token_store(encoded: DataFrame, path: str) -> None:
     An empty table gives a store without blocks.
     """
     spark = encoded.sparkSession
-    staged = f"{path}/encoded"
-
+    staged = scratch_path(spark, "encoded-ids")
     encoded.select("doc_id", "ids").write.option("compression", "zstd").parquet(staged)
     ids = spark.read.parquet(staged)
     # One row for each id of the vocabulary reaches the driver.

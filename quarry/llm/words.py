@@ -33,8 +33,8 @@ class Pieces(dict):
     frequent words tend to come early.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[str], bytes], closes: Callable[[str], bool]):
+        self.encode, self.closes = encode, closes
 
     def forget_half(self) -> None:
         early = list(islice(self.items(), len(self) // 2))
@@ -43,7 +43,7 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         core = piece.rstrip(CLOSING)
-        if core != piece and core[-1:].isalpha():
+        if core != piece and core and self.closes(core[-1]):
             return self[core] + self[piece[len(core) :]]
         ids = self.encode(piece)
         if len(piece) <= CACHED_CHARS:
@@ -67,7 +67,11 @@ class WordIds:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
-        self.known = Pieces(self.encoded)
+        self.known = Pieces(self.encoded, lru_cache(maxsize=None)(self.stays_letter))
+
+    def stays_letter(self, letter: str) -> bool:
+        """Whether a character is a letter that normalising ends with a letter, not with a mark that would join what follows."""
+        return letter.isalpha() and self.tokenizer.normalizer.normalize_str(letter)[-1:].isalpha()
 
     def encoded(self, text: str) -> bytes:
         if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
