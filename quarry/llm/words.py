@@ -33,7 +33,7 @@ class Pieces(dict):
     frequent words tend to come early.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], closes: Callable[[str], bool]):
+    def __init__(self, encode: Callable[[str], bytes], closes: Callable[[str], bool] = str.isalpha):
         self.encode, self.closes = encode, closes
 
     def forget_half(self) -> None:
