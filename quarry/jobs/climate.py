@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.lookup import lookup_all
 from quarry.session import scratch_path, table
 from quarry.sources.formats import AVRO
 from quarry.sources.text import parse_fixed_width
 from quarry.tables.catalog import create_table_as
-from quarry.weather import climate, load, quality
-from quarry.weather.records import parse_readings
+from quarry.weather import climate, load, quality, rain
+from quarry.weather.records import parse_readings, valid_readings
 
 INVENTORY_FORMATS = {"parquet": "parquet", "orc": "orc", "avro": AVRO}
 # Integer columns of a reading line, by first and last position.
@@ -158,3 +159,74 @@ FROM (
     WHEN substring(line, 93, 1) NOT IN ('0', '1', '4', '5', '9') THEN 'bad_quality' ELSE 'valid' END AS status
   FROM weather_lines) s GROUP BY path
 """
+
+
+def longest_warm_spells(spark: SparkSession, root: str, threshold: int = 250) -> DataFrame:
+    """Each station's longest unbroken run of warm days."""
+    return climate.longest_warm_spells(dated_readings(spark, root), threshold)
+
+
+def station_temperature_trends(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each station has warmed or cooled over its record."""
+    return climate.temperature_trends(dated_readings(spark, root))
+
+
+def precipitation_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The rain measurements of all reading lines."""
+    return rain.precipitation_reports(table(spark, root, "weather_lines"))
+
+
+def readings_at_suspect_times(spark: SparkSession, root: str, limit: int = 1000) -> DataFrame:
+    """What all stations reported at the times at which one of them was implausibly hot.
+
+    A reviewer can tell from them whether it was hot elsewhere too.
+    """
+    valid = valid_readings(parse_readings(table(spark, root, "weather_lines"))).where("obs_ts is not null").select("obs_ts", "station_id", "temperature")
+    return lookup_all(valid, valid.where(F.col("temperature") > limit).select("obs_ts"))
+
+
+# Highest valid temperature of each station and real day.
+DAILY_SQL = """
+SELECT substring(line, 5, 6) || '-' || substring(line, 11, 5) AS station_id, TRY_CAST(TRY_STRPTIME(substring(line, 16, 8), '%Y%m%d') AS DATE) AS day,
+  max(CAST(substring(line, 88, 5) AS INTEGER)) AS highest
+FROM weather_lines
+WHERE length(line) >= 93 AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}') AND substring(line, 88, 5) <> '+9999'
+  AND substring(line, 93, 1) IN ('0', '1', '4', '5', '9') AND regexp_full_match(substring(line, 16, 8), '[0-9]{8}')
+  AND TRY_STRPTIME(substring(line, 16, 8), '%Y%m%d') IS NOT NULL
+GROUP BY ALL
+"""
+
+WARM_SPELLS_SQL = f"""
+WITH warm AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS run FROM ({DAILY_SQL}) d WHERE highest >= 250),
+runs AS (SELECT station_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS n_days, max(highest) AS max_temperature FROM warm GROUP BY station_id, run)
+SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY n_days DESC, first_day) = 1
+"""
+
+TRENDS_SQL = f"""
+WITH monthly AS (SELECT station_id, year(day) AS y, month(day) AS m, avg(highest) AS mean FROM ({DAILY_SQL}) d GROUP BY ALL),
+points AS (SELECT station_id, y - 1970 + (m - 1) / 12.0 AS time, mean - avg(mean) OVER (PARTITION BY station_id, m) AS anomaly FROM monthly)
+SELECT station_id, count(*) AS n_months, regr_slope(anomaly, time) AS trend FROM points GROUP BY station_id HAVING count(*) > 1
+"""
+
+PRECIPITATION_SQL = """
+WITH marked AS (
+  SELECT substring(line, 5, 6) || '-' || substring(line, 11, 5) AS station_id, substring(line, 109) AS data,
+    CASE WHEN regexp_full_match(substring(line, 16, 12), '[0-9]{12}') THEN TRY_STRPTIME(substring(line, 16, 12), '%Y%m%d%H%M') END AS obs_ts
+  FROM weather_lines WHERE substring(line, 106, 3) = 'ADD'),
+counted AS (SELECT *, length(regexp_extract(data, '^(AA[1-4][0-9]{6}..)*', 0, 's')) // 11 AS n FROM marked),
+groups AS (SELECT station_id, obs_ts, data, unnest(range(1, n + 1)) AS position FROM counted)
+SELECT station_id, obs_ts, CAST(position AS INTEGER) AS position,
+  nullif(CAST(substring(data, 11 * position - 7, 2) AS INTEGER), 99) AS period_hours,
+  nullif(CAST(substring(data, 11 * position - 5, 4) AS INTEGER), 9999) AS depth, substring(data, 11 * position, 1) AS quality
+FROM groups
+"""
+
+SUSPECT_TIMES_SQL = """
+WITH valid AS (
+  SELECT TRY_STRPTIME(substring(line, 16, 12), '%Y%m%d%H%M') AS obs_ts, substring(line, 5, 6) || '-' || substring(line, 11, 5) AS station_id,
+    CAST(substring(line, 88, 5) AS INTEGER) AS temperature
+  FROM weather_lines
+  WHERE length(line) >= 93 AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}') AND substring(line, 88, 5) <> '+9999'
+    AND substring(line, 93, 1) IN ('0', '1', '4', '5', '9') AND regexp_full_match(substring(line, 16, 12), '[0-9]{12}'))
+SELECT * FROM valid WHERE obs_ts IN (SELECT obs_ts FROM valid WHERE temperature > 1000)
+"""

@@ -133,10 +133,12 @@ FROM listen_lines WHERE len(string_split(line, ' ')) >= 5
 LINE_SORT_SPEC = [(2, True, True), (1, False, False)]
 
 
-def sort_lines_by_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Listen lines sorted by a field spec, numbered by output position."""
+def sort_lines_by_fields(
+    spark: SparkSession, root: str, sep: str = " ", spec: list[tuple[int, bool, bool]] = LINE_SORT_SPEC
+) -> DataFrame:
+    """Listen lines sorted by a field spec (field from 1, numeric, reversed), numbered by output position."""
     lines = table(spark, root, "listen_lines").select("line")
-    keys = field_sort_keys(F.col("line"), LINE_SORT_SPEC, " ")
+    keys = field_sort_keys(F.col("line"), spec, sep)
     return sorted_with_position(lines, keys).select("pos", "line")
 
 

@@ -45,9 +45,10 @@ CROSS_SQL = "SELECT r_regionkey, r_name, n_nationkey, n_name FROM region CROSS J
 EVENT_LABELS = {"click": "Click", "view": "Page view", "purchase": "Purchase", "signup": "Sign-up"}
 
 
-def event_type_labels(spark: SparkSession, root: str) -> DataFrame:
+def event_type_labels(spark: SparkSession, root: str, mapping: dict[str, str] = EVENT_LABELS) -> DataFrame:
+    """Events with the label that ``mapping`` gives their type."""
     events = table(spark, root, "events").select("event_id", "event_type")
-    return rel.lookup_map(events, "event_type", EVENT_LABELS, "label")
+    return rel.lookup_map(events, "event_type", mapping, "label")
 
 
 EVENT_LABELS_SQL = """

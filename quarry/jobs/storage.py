@@ -149,4 +149,4 @@ def cached_year_maxima(spark: SparkSession, root: str) -> DataFrame:
     lines = table(spark, root, "weather_lines")
     key = hashlib.sha1(root.encode()).hexdigest()[:12]
     path = f"{checkpoint_root(spark)}/quarry-cache/year-maxima-{key}"
-    return reuse_or_build(spark, path, lines.inputFiles(), lambda: wj.max_temperature_by_year(parse_readings(lines)))
+    return reuse_or_build(spark, path, [f"{root.rstrip('/')}/weather_lines.parquet"], lambda: wj.max_temperature_by_year(parse_readings(lines)))

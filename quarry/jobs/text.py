@@ -97,9 +97,10 @@ SELECT station_id, t AS trimmed, t AS stripped FROM (
 LINK_ORDER = [("src_url", "ascending"), ("dst_url", "descending")]
 
 
-def sort_links_by_schema(spark: SparkSession, root: str) -> DataFrame:
+def sort_links_by_schema(spark: SparkSession, root: str, order: list[tuple[str, str]] = LINK_ORDER) -> DataFrame:
+    """Links in the order of a record schema: each field ``ascending``, ``descending`` or ``ignore``."""
     links = table(spark, root, "page_links").select("src_url", "dst_url")
-    return sorted_with_position(links, schema_sort_keys(LINK_ORDER)).select("pos", "src_url", "dst_url")
+    return sorted_with_position(links, schema_sort_keys(order)).select("pos", "src_url", "dst_url")
 
 
 def pagerank(spark: SparkSession, root: str, max_iter: int = 100) -> DataFrame:

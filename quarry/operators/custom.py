@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _TAB_FORMAT = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' LINES TERMINATED BY '\\n'"
 
@@ -119,26 +120,57 @@ def aggregate_custom(
     return states.groupBy(*keys).applyInPandas(merge, result_schema)
 
 
-def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType, setup: Callable[[], object] | None = None) -> DataFrame:
-    """Zero or more output rows per input row; ``setup`` runs once per task."""
+def table_function(fn: Callable[..., Iterable[tuple]], schema: str, setup: Callable[[], object] | None = None):
+    """A function that returns none, one or many rows, for ``lateralJoin`` and for SQL.
+
+    ``fn`` gets the arguments of one call and yields tuples typed by ``schema``. With a
+    ``setup``, which runs once per task, its result comes before the arguments. To call the
+    function from SQL, register it with ``spark.udtf.register(name, function)``.
+    """
+
+    class Function:
+        def __init__(self) -> None:
+            self.first = (setup(),) if setup else ()
+
+        def eval(self, *args):
+            yield from fn(*self.first, *args)
+
+    return F.udtf(Function, returnType=schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = setup() if setup else None
-        for batch in batches:
-            yield fn(batch, state) if setup else fn(batch)
 
-    return df.mapInPandas(run, schema)
+def flat_map(df: DataFrame, fn: Callable[..., Iterable[tuple]], args: list[str], schema: str, setup: Callable[[], object] | None = None) -> DataFrame:
+    """The rows of ``df``, each once for every row that ``fn`` returns for its columns ``args``.
+
+    The columns of ``schema`` are added; rows for which ``fn`` returns none are left out.
+    """
+    return df.lateralJoin(table_function(fn, schema, setup)(*(F.col(name).outer() for name in args)))
 
 
-def reduce_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, order: list[str] | None = None) -> DataFrame:
-    """A user function over all rows of one key, optionally sorted by ``order`` first.
+def _runs_of_keys(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Each batch in parts that hold one key; null keys are equal."""
+    for batch in batches:
+        own = batch[keys]
+        before = own.shift()
+        turns = (own.ne(before) & ~(own.isna() & before.isna())).any(axis=1).to_numpy().nonzero()[0]
+        starts = sorted({0, *turns.tolist()}) if len(batch) else []
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            key = tuple(None if pd.isna(value) else value for value in own.iloc[start])
+            yield key, batch.iloc[start:end]
 
-    The whole group is handed to the function at once, so this suits groups
-    that fit in a task's memory; algebraic aggregates belong in ``agg``.
+
+def reduce_groups(
+    df: DataFrame, keys: list[str], fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[pd.DataFrame]], schema: str, order: list[str | Column] | None = None
+) -> DataFrame:
+    """A user function that goes through all rows of each key, in order.
+
+    ``fn`` gets the key and an iterator over the group's rows, sorted by ``order``, in parts
+    of limited size, and yields DataFrames typed by ``schema``. A group is never held
+    whole, so one key may have more rows than a task has memory; what ``fn``
+    leaves unread is skipped.
     """
-    if order:
-        def sorted_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-            return fn(pdf.sort_values(order, kind="stable"))
 
-        return df.groupBy(*keys).applyInPandas(sorted_fn, schema)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, parts in groupby(_runs_of_keys(batches, keys), key=itemgetter(0)):
+            yield from fn(key, (part for _, part in parts))
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *(order or [])).mapInPandas(run, schema)

@@ -74,8 +74,12 @@ def with_global_position(sorted_df: DataFrame, pos: str = "pos", start: int = 0)
 
 
 def sorted_with_position(df: DataFrame, keys: list[SortKey], pos: str = "pos", start: int = 0) -> DataFrame:
-    """``order_by`` followed by ``with_global_position``."""
-    return with_global_position(order_by(df, *keys), pos, start)
+    """``order_by`` followed by ``with_global_position``.
+
+    Rows that tie on all keys are ordered by a hash, so that many of them can fill several parts.
+    """
+    spread = SortKey(F.xxhash64(*(F.col(name) for name in df.columns)))
+    return with_global_position(order_by(df, *keys, spread), pos, start)
 
 
 def first_n_with_position(df: DataFrame, keys: list[SortKey], n: int, pos: str = "pos", start: int = 1) -> DataFrame:

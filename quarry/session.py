@@ -74,8 +74,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
     A reliable checkpoint survives the loss of executors, unlike cached or
-    locally checkpointed blocks, and keeps the physical partitioning and the
-    order within each partition.
+    locally checkpointed blocks, and keeps the rows of each partition together
+    and in order.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_lineage_in_place(df: DataFrame) -> DataFrame:
+    """``cut_lineage`` for rows whose partitioning later joins and groupings shall use.
+
+    Spark remembers how checkpointed rows are partitioned and sorted only if adaptive
+    execution, which may change both, did not plan them.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return cut_lineage(df)
+    finally:
+        conf.set(name, before)

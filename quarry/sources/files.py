@@ -1,4 +1,4 @@
-"""File-level readers: whole files, compressed text, path selection and archives.
+"""File-level readers: whole files, path selection and archives.
 
 Paths in results are relative to the ``root`` folder a reader was given, so
 results do not depend on where the files sit.
@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.text import split_lines
 from quarry.session import cut_lineage
 
 
@@ -54,46 +53,6 @@ def pack_small_files(files: DataFrame, out: str, n: int) -> None:
     files.select("path", "content").repartition(n).write.mode("errorifexists").parquet(out)
 
 
-def read_compressed_lines(spark: SparkSession, root: str, lines_col: str = "line") -> DataFrame:
-    """Lines of every text file under ``root``, decompressed by file suffix, with 0-based line numbers.
-
-    ``.gz``, ``.bz2`` and ``.deflate`` (zlib) are decompressed, other files read
-    as plain text. Each file is read whole by one task, so line numbers follow
-    the file's own order; a final newline does not start another line.
-    """
-    whole = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    return whole.select(
-        _relative(F.col("_metadata.file_path"), root).alias("path"),
-        F.posexplode(split_lines(F.col("value"), "\n")).alias("line_no", lines_col),
-    ).select("path", F.col("line_no").cast("bigint"), lines_col)
-
-
-def write_per_file(lines: DataFrame, out: str, codec: str, file_col: str = "path") -> None:
-    """Write the lines of each source file, in order, as one compressed text output.
-
-    Every source file becomes its own folder (``src=<path>``) holding one file
-    whose suffix names the codec.
-    """
-    (
-        lines.repartition(file_col)
-        .sortWithinPartitions(file_col, "line_no")
-        .select(F.col(file_col).alias("src"), "line")
-        .write.mode("errorifexists")
-        .partitionBy("src")
-        .option("compression", codec)
-        .option("lineSep", "\n")
-        .text(out)
-    )
-
-
-def read_per_file(spark: SparkSession, out: str) -> DataFrame:
-    """Read back ``write_per_file`` output as (path, line_no, line)."""
-    whole = spark.read.schema("value string, src string").text(out, wholetext=True)
-    return whole.select(
-        F.col("src").alias("path"), F.posexplode(split_lines(F.col("value"), "\n")).alias("line_no", "line")
-    ).select("path", F.col("line_no").cast("bigint"), "line")
-
-
 def _offsets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         paths, offsets, lines = [], [], []

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.plans.metrics import with_metrics
 from quarry.sources.formats import AVRO
 
 log = logging.getLogger(__name__)
@@ -132,12 +133,28 @@ def log_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def stream_to_log(stream: DataFrame, sink: str = "console", name: str | None = None) -> StreamingQuery:
-    """Show events while the stream runs (``console``; ``memory`` keeps them in a table ``name``)."""
-    writer = stream.writeStream.format(sink).outputMode("append")
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+def counted_sink(sink: Callable[[DataFrame, int], None], path: str, **metrics: Column) -> Callable[[DataFrame, int], None]:
+    """``sink``, with named aggregates of each batch stored under ``<path>/batch_id=<id>``.
+
+    They are gathered while the sink writes the batch, and replaced if it is replayed.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        watched, observation = with_metrics(batch, **metrics)
+        sink(watched, batch_id)
+        counts = batch.sparkSession.createDataFrame([observation.get])
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def stream_to_log(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log every event as a JSON text line under ``path``, for inspection while the stream runs.
+
+    The tasks write the lines, so the driver holds none of them, however long the stream runs.
+    """
+    writer = stream.writeStream.foreachBatch(log_sink(path)).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
 
 
 def stream_consolidate(streams: list[DataFrame], path: str, n: int, checkpoint: str, fmt: str = "json", available_now: bool = True) -> StreamingQuery:

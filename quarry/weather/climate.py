@@ -7,11 +7,13 @@ task a few partial rows, since all of them first aggregate per day or month.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.custom import aggregate_custom
+from quarry.operators.custom import aggregate_custom, reduce_groups
 from quarry.weather.records import observation_date, valid_readings
 
 MONTHS = range(1, 13)
@@ -102,3 +104,51 @@ def reporting_gaps(readings: DataFrame, min_days: int = 31) -> DataFrame:
         .withColumn("missing_days", F.date_diff("next_day", "last_day") - 1)
         .where(F.col("missing_days") >= min_days)
     )
+
+
+def _longest_run(key: tuple, parts: Iterator[pd.DataFrame], threshold: int) -> Iterator[pd.DataFrame]:
+    """The first of the longest runs of warm days that follow each other, from days in order."""
+    best = run = None
+    for part in parts:
+        for day, highest in zip(part["day"], part["highest"]):
+            if highest < threshold:
+                run = None
+                continue
+            if run and (day - run[1]).days == 1:
+                run = (run[0], day, run[2] + 1, max(run[3], highest))
+            else:
+                run = (day, day, 1, highest)
+            if best is None or run[2] > best[2]:
+                best = run
+    if best:
+        yield pd.DataFrame([(*key, *best)], columns=["station_id", "first_day", "last_day", "n_days", "max_temperature"])
+
+
+def longest_warm_spells(readings: DataFrame, threshold: int = 250) -> DataFrame:
+    """Each station's longest unbroken run of days whose highest temperature is at least ``threshold`` tenths.
+
+    A day without a valid reading ends a run. Of equally long runs, the earliest counts.
+    """
+    daily = valid_readings(readings).groupBy("station_id", "day").agg(F.max("temperature").alias("highest"))
+    return reduce_groups(
+        daily,
+        ["station_id"],
+        lambda key, parts: _longest_run(key, parts, threshold),
+        "station_id string, first_day date, last_day date, n_days int, max_temperature int",
+        order=["day"],
+    )
+
+
+def temperature_trends(readings: DataFrame) -> DataFrame:
+    """Each station's trend in degrees per decade, from monthly means of daily maxima with the seasons taken out.
+
+    Stations with a single month are left out.
+    """
+    daily = valid_readings(readings).groupBy("station_id", "day").agg(F.max("temperature").alias("highest"))
+    monthly = daily.groupBy("station_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(F.avg("highest").alias("mean"))
+    season = F.avg("mean").over(Window.partitionBy("station_id", "month"))  # one row per year
+    time = F.col("year") - 1970 + (F.col("month") - 1) / 12
+    points = monthly.select("station_id", (F.col("mean") - season).alias("anomaly"), time.alias("time"))
+    return points.groupBy("station_id").agg(F.count("*").alias("n_months"), F.regr_slope("anomaly", "time").alias("slope")).where("n_months > 1").select(
+        "station_id", "n_months", F.col("slope").alias("trend")  # tenths a year are degrees a decade
+    )

@@ -51,15 +51,3 @@ def unparsable_value_counts(lines: DataFrame, columns: dict[str, tuple[int, int]
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("n"))
     )
-
-
-def with_metrics(df: DataFrame, name: str, **metrics):
-    """Attach named counts that are gathered while another job runs over ``df``.
-
-    Returns the observed DataFrame and the ``Observation``; read
-    ``observation.get`` after the first action on the returned DataFrame.
-    """
-    from pyspark.sql import Observation
-
-    observation = Observation(name)
-    return df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()]), observation

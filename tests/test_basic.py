@@ -58,9 +58,34 @@ def test_custom_two_phase_aggregate_equals_built_in(spark):
     assert sorted(mine.collect()) == sorted(built_in.collect())
 
 
-def test_reduce_groups_and_flat_map(spark):
-    df = spark.createDataFrame([("a", 2), ("a", 1), ("b", 5)], "k string, v int")
-    firsts = custom.reduce_groups(df, ["k"], lambda pdf: pdf.head(1), "k string, v int", order=["v"])
-    assert sorted(tuple(r) for r in firsts.collect()) == [("a", 1), ("b", 5)]
-    doubled = custom.flat_map(df, lambda pdf: pd.concat([pdf, pdf]), "k string, v int")
-    assert doubled.count() == 6
+def test_reduce_groups_streams_each_group_in_order(spark):
+    # One key holds most rows, in many more batches than one; another is null.
+    df = spark.range(50_000).selectExpr("if(id % 10 = 0, if(id % 20 = 0, null, 'b'), 'a') AS k", "id * 7919 % 50000 AS v")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+    def rises(key, parts):
+        last, steps, sizes = -1, 0, []
+        for part in parts:
+            assert part["v"].is_monotonic_increasing and part["v"].iloc[0] >= last
+            last, steps = part["v"].iloc[-1], steps + len(part)
+            sizes.append(len(part))
+        yield pd.DataFrame([(*key, steps, max(sizes))], columns=["k", "n", "largest"])
+
+    try:
+        got = custom.reduce_groups(df, ["k"], rises, "k string, n long, largest long", order=["v"]).collect()
+        first = lambda key, parts: [next(parts).head(1)]  # the rest of each group is skipped
+        firsts = custom.reduce_groups(df, ["k"], first, "k string, v long", order=[F.desc("v")]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.k, r.n) for r in got} == {("a", 45_000), ("b", 2_500), (None, 2_500)} and max(r.largest for r in got) <= 1000
+    assert {tuple(r) for r in firsts} == {tuple(r) for r in df.groupBy("k").agg(F.max("v")).collect()}
+    assert custom.reduce_groups(df.limit(0), ["k"], rises, "k string, n long, largest long").count() == 0
+
+
+def test_flat_map_and_table_functions(spark):
+    df = spark.createDataFrame([("a b", 1), ("", 2), (None, 3), ("c", 4)], "text string, n int")
+    words = lambda sep, text: ((word, len(word)) for word in (text or "").split(sep) if word)
+    got = custom.flat_map(df, words, ["text"], "word string, size int", setup=lambda: " ")
+    assert sorted(tuple(r) for r in got.collect()) == [("a b", 1, "a", 1), ("a b", 1, "b", 1), ("c", 4, "c", 1)]
+    spark.udtf.register("words_of", custom.table_function(words, "word string, size int", setup=lambda: " "))
+    assert [r.word for r in spark.sql("SELECT word FROM VALUES ('x y'), ('z') t(text), LATERAL words_of(text) ORDER BY word").collect()] == ["x", "y", "z"]

@@ -80,9 +80,9 @@ def test_lookup_map_and_ragged_union(spark):
 
 
 def test_integer_pairs_sort_first_up_second_down(spark):
-    pairs = spark.createDataFrame([(2, 3), (1, 2), (2, 4)], "a int, b int")
+    pairs = spark.createDataFrame([(7, 10), (7, 31), (-4, 5), (7, 10), (0, 8)], "a int, b int")
     ordered = first_n_with_position(pairs, [SortKey("a"), SortKey("b", descending=True)], 10)
-    assert [(r.a, r.b) for r in ordered.orderBy("pos").collect()] == [(1, 2), (2, 4), (2, 3)]
+    assert [(r.a, r.b) for r in ordered.orderBy("pos").collect()] == [(-4, 5), (0, 8), (7, 31), (7, 10), (7, 10)]
 
 
 def test_field_sort_text_against_numeric(spark):

@@ -46,6 +46,10 @@ CASES = [
     (climate.station_locations, climate.LOCATIONS_SQL),
     (climate.unparsable_value_counts, climate.UNPARSABLE_SQL),
     (climate.load_weather_readings, climate.LOAD_REPORT_SQL),
+    (climate.longest_warm_spells, climate.WARM_SPELLS_SQL),
+    (climate.station_temperature_trends, climate.TRENDS_SQL),
+    (climate.precipitation_reports, climate.PRECIPITATION_SQL),
+    (climate.readings_at_suspect_times, climate.SUSPECT_TIMES_SQL),
     (listening.weekly_track_chart, listening.WEEKLY_CHART_SQL),
     (listening.daily_listens_external_programs, listening.DAILY_LISTENS_SQL),
     (listening.track_statistics, listening.TRACK_STATISTICS_SQL),
