@@ -21,7 +21,7 @@ from quarry.session import scratch_path
 
 CODES, PLANES = 4, 4
 ANCHORS = 8192
-PAIRS = 1 << 21
+PAIRS, SCORED = 1 << 20, 1 << 15
 CODED = "vec_id long, label long, vector array<long>, bits binary, alignments array<double>, coded double, rest double"
 RESULT = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
@@ -70,6 +70,15 @@ def one_bit_codes(rotated: np.ndarray) -> tuple[np.ndarray, ...]:
     return np.stack(signs, 1), np.stack(alignments, 1), norm(rotated - rest), norm(rest)
 
 
+def score_pairs(one: np.ndarray, which: np.ndarray, other: np.ndarray, where: np.ndarray) -> np.ndarray:
+    """The inner products of the rows ``which`` of one matrix with the rows ``where`` of another, a portion at a time."""
+    scores = np.empty(len(which), np.int64)
+    for at in range(0, len(which), SCORED):
+        part = slice(at, at + SCORED)
+        scores[part] = np.einsum("ij,ij->i", one[which[part]], other[where[part]])
+    return scores
+
+
 class Anchors:
     """Anchors with the bit planes of their rotated vectors."""
 
@@ -123,7 +132,7 @@ def _positives(batches: Iterator[pa.RecordBatch], anchors: Anchors, k: int) -> B
             part = {name: column[same] for name, column in rows.items()}
             estimate, error = anchors.intervals(own, part)
             anchor, row = np.nonzero((estimate + error >= best.scores[own, -1, None]) & (anchors.ids[own, None] != part["ids"]))
-            scores = (anchors.vectors[own[anchor]] * part["vectors"][row]).sum(axis=1)
+            scores = score_pairs(anchors.vectors, own[anchor], part["vectors"], row)
             best.add(own[anchor], scores, part["ids"][row])
     return best
 
@@ -140,7 +149,7 @@ def _negatives(batches: Iterator[pa.RecordBatch], anchors: Anchors, positive: np
         estimate, error = anchors.intervals(np.arange(len(anchors.ids)), rows)
         near = (estimate + error >= least[:, None]) & (estimate - error <= most[:, None])
         anchor, row = np.nonzero(near & (anchors.labels[:, None] != rows["labels"]))
-        scores = (anchors.vectors[anchor] * rows["vectors"][row]).sum(axis=1)
+        scores = score_pairs(anchors.vectors, anchor, rows["vectors"], row)
         for place in range(each):
             fits = usable[anchor, place] & (scores >= floor[anchor, place]) & (scores <= high[anchor, place])
             best.add(anchor[fits] * each + place, scores[fits], rows["ids"][row[fits]])
