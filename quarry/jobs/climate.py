@@ -16,7 +16,7 @@ from quarry.session import scratch_path, table
 from quarry.sources.formats import AVRO
 from quarry.sources.text import parse_fixed_width
 from quarry.tables.catalog import create_table_as
-from quarry.weather import climate, load, quality, rain
+from quarry.weather import climate, load, neighbours, quality, rain
 from quarry.weather.records import parse_readings, valid_readings
 
 INVENTORY_FORMATS = {"parquet": "parquet", "orc": "orc", "avro": AVRO}
@@ -185,6 +185,17 @@ def readings_at_suspect_times(spark: SparkSession, root: str, limit: int = 1000)
     return lookup_all(valid, valid.where(F.col("temperature") > limit).select("obs_ts"))
 
 
+def suspect_reading_context(spark: SparkSession, root: str, limit: int = 1000) -> DataFrame:
+    """What each station reported just before and after an implausibly hot reading."""
+    return climate.suspect_context(parse_readings(table(spark, root, "weather_lines")), limit)
+
+
+def nearest_stations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The nearest other stations of each station whose position is listed."""
+    placed = station_locations(spark, root).where("abs(latitude) <= 90000 AND abs(longitude) <= 180000")
+    return neighbours.nearest_stations(placed.withColumn("station_id", F.concat_ws("-", "usaf", "wban")), k)
+
+
 # Highest valid temperature of each station and real day.
 DAILY_SQL = """
 SELECT substring(line, 5, 6) || '-' || substring(line, 11, 5) AS station_id, TRY_CAST(TRY_STRPTIME(substring(line, 16, 8), '%Y%m%d') AS DATE) AS day,
@@ -221,12 +232,46 @@ SELECT station_id, obs_ts, CAST(position AS INTEGER) AS position,
 FROM groups
 """
 
-SUSPECT_TIMES_SQL = """
-WITH valid AS (
-  SELECT TRY_STRPTIME(substring(line, 16, 12), '%Y%m%d%H%M') AS obs_ts, substring(line, 5, 6) || '-' || substring(line, 11, 5) AS station_id,
-    CAST(substring(line, 88, 5) AS INTEGER) AS temperature
-  FROM weather_lines
-  WHERE length(line) >= 93 AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}') AND substring(line, 88, 5) <> '+9999'
-    AND substring(line, 93, 1) IN ('0', '1', '4', '5', '9') AND regexp_full_match(substring(line, 16, 12), '[0-9]{12}'))
+# Valid readings, with their time or null.
+TIMED_SQL = """
+SELECT TRY_STRPTIME(substring(line, 16, 12), '%Y%m%d%H%M') AS obs_ts, substring(line, 5, 6) || '-' || substring(line, 11, 5) AS station_id,
+  CAST(substring(line, 88, 5) AS INTEGER) AS temperature
+FROM weather_lines
+WHERE length(line) >= 93 AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}') AND substring(line, 88, 5) <> '+9999'
+  AND substring(line, 93, 1) IN ('0', '1', '4', '5', '9') AND regexp_full_match(substring(line, 16, 12), '[0-9]{12}')
+"""
+
+SUSPECT_TIMES_SQL = f"""
+WITH valid AS ({TIMED_SQL})
 SELECT * FROM valid WHERE obs_ts IN (SELECT obs_ts FROM valid WHERE temperature > 1000)
 """
+
+SUSPECT_CONTEXT_SQL = f"""
+WITH times AS (SELECT station_id, obs_ts, max(temperature) AS temperature FROM ({TIMED_SQL}) v WHERE obs_ts IS NOT NULL GROUP BY ALL),
+usual AS (SELECT * FROM times WHERE temperature <= 1000)
+SELECT s.station_id, s.obs_ts, s.temperature, b.obs_ts AS previous_ts, b.temperature AS previous_temperature,
+  a.obs_ts AS next_ts, a.temperature AS next_temperature
+FROM times s ASOF LEFT JOIN usual b ON b.station_id = s.station_id AND s.obs_ts > b.obs_ts
+  ASOF LEFT JOIN usual a ON a.station_id = s.station_id AND s.obs_ts < a.obs_ts
+WHERE s.temperature > 1000
+"""
+
+# All pairs of stations, for which distances come from the haversine formula.
+NEAREST_STATIONS_SQL = """
+WITH stations AS (
+  SELECT substring(line, 1, 6) || '-' || substring(line, 8, 5) AS station_id,
+    max((CAST(substring(line, 56, 6) AS INTEGER), CAST(substring(line, 63, 7) AS INTEGER))) AS place
+  FROM station_lines
+  WHERE length(line) >= 69 AND regexp_full_match(substring(line, 1, 6), '[0-9]{6}') AND regexp_full_match(substring(line, 56, 6), '[+-]?[0-9]+')
+    AND regexp_full_match(substring(line, 63, 7), '[+-]?[0-9]+')
+    AND abs(TRY_CAST(substring(line, 56, 6) AS INTEGER)) <= 90000 AND abs(TRY_CAST(substring(line, 63, 7) AS INTEGER)) <= 180000
+  GROUP BY ALL),
+points AS (SELECT station_id, radians(place[1] / 1000.0) AS north, radians(place[2] / 1000.0) AS east FROM stations),
+pairs AS (
+  SELECT a.station_id, b.station_id AS neighbour_id, 2 * 6371 * asin(least(1, sqrt(
+    sin((a.north - b.north) / 2) ** 2 + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ** 2))) AS distance_km
+  FROM points a JOIN points b ON a.station_id <> b.station_id)
+SELECT station_id, CAST(row_number() OVER (PARTITION BY station_id ORDER BY round(distance_km, 6), neighbour_id) AS INTEGER) AS rank,
+  neighbour_id, distance_km
+FROM pairs QUALIFY rank <= 5
+"""

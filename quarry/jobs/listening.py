@@ -147,6 +147,11 @@ def weekly_track_chart(spark: SparkSession, root: str, k: int = 100) -> DataFram
     return tracks.weekly_chart(table(spark, root, "listen_lines"), k)
 
 
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the listeners who began in a week come back in each later week."""
+    return tracks.retention(table(spark, root, "listen_lines"))
+
+
 def daily_listens_external_programs(spark: SparkSession, root: str) -> DataFrame:
     """Plays and skips per day, computed by external mapper, combiner and reducer programs."""
     scripts = os.path.join(os.path.dirname(os.path.abspath(tracks.__file__)), "scripts")
@@ -189,3 +194,22 @@ SELECT c.week_start, c.position, c.track_id, c.plays, before.position AS previou
   (SELECT count(*) FROM chart o WHERE o.track_id = c.track_id AND o.week_start <= c.week_start) AS weeks_on_chart
 FROM chart c LEFT JOIN chart before ON before.track_id = c.track_id AND before.week_start = c.week_start - 7
 """
+
+RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT TRY_CAST(s[1] AS BIGINT) AS user_id, CAST(date_trunc('week', day) AS DATE) AS week
+  FROM (
+    SELECT string_split(line, ' ') AS s,
+      TRY_CAST(nullif(regexp_extract(path, '(^|/)listens/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2), '') AS DATE) AS day
+    FROM listen_lines) x
+  WHERE day IS NOT NULL AND len(s) >= 4 AND len(list_filter(s[1:4], lambda f: regexp_full_match(f, '-?[0-9]+'))) = 4
+    AND (TRY_CAST(s[3] AS BIGINT) > 0 OR TRY_CAST(s[4] AS BIGINT) > 0)),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week),
+grid AS (
+  SELECT *, unnest(range(0, (SELECT max(week) FROM active) - cohort_week + 1, 7)) // 7 AS weeks_later FROM sizes)
+SELECT cohort_week, CAST(weeks_later AS INTEGER) AS weeks_later, cohort_size,
+  (SELECT count(*) FROM active JOIN cohorts c USING (user_id)
+   WHERE c.cohort_week = grid.cohort_week AND week = grid.cohort_week + CAST(7 * weeks_later AS INTEGER)) AS n_listeners
+FROM grid
+"""

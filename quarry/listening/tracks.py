@@ -120,3 +120,35 @@ def weekly_chart(lines: DataFrame, k: int = 100) -> DataFrame:
         F.when(week_before, F.lag("position").over(history)).alias("previous_position"),
         F.row_number().over(history).cast("bigint").alias("weeks_on_chart"),
     )
+
+
+def retention(lines: DataFrame) -> DataFrame:
+    """How many listeners of each cohort, those who first listened in the same week, listen in each week after.
+
+    A line (path, line) counts if user, track, scrobbles and radio are integers, it records a
+    scrobble or a radio play, and the path holds a date. Each cohort has a row for every week
+    up to the last one in which anybody listens.
+    """
+    fields = F.split("line", " ", -1)
+    numbers = [F.when(F.get(fields, i).rlike(r"^-?[0-9]+\z"), F.get(fields, i).try_cast("bigint")) for i in range(4)]
+    listens = lines.select(
+        F.trunc(path_date(F.col("path")), "week").alias("week"),
+        *[number.alias(name) for number, name in zip(numbers, ("user_id", "track_id", "scrobbles", "radio"))],
+    ).dropna()
+    weeks = listens.where("scrobbles > 0 OR radio > 0").select("user_id", "week").distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))  # at most one row a week for each user
+    returns = (
+        weeks.select(cohort.alias("cohort_week"), "week")
+        .groupBy("cohort_week", F.expr("CAST(date_diff(week, cohort_week) / 7 AS INT)").alias("weeks_later"))
+        .agg(F.count("*").alias("n"))
+    )
+    by_week = F.map_from_entries(F.collect_list(F.struct("weeks_later", "n")))
+    cohorts = returns.groupBy("cohort_week").agg(by_week.alias("returns"), F.max(F.expr("date_add(cohort_week, 7 * weeks_later)")).alias("last_week"))
+    last_week = cohorts.select(F.max("last_week")).scalar()
+    all_weeks = F.sequence(F.lit(0), F.expr("CAST(date_diff(last, cohort_week) / 7 AS INT)"))
+    return cohorts.withColumn("last", last_week).select("cohort_week", F.explode(all_weeks).alias("weeks_later"), "returns").select(
+        "cohort_week",
+        "weeks_later",
+        F.element_at("returns", F.lit(0)).alias("cohort_size"),
+        F.coalesce(F.try_element_at("returns", F.col("weeks_later")), F.lit(0).cast("bigint")).alias("n_listeners"),
+    )

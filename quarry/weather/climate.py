@@ -152,3 +152,42 @@ def temperature_trends(readings: DataFrame) -> DataFrame:
     return points.groupBy("station_id").agg(F.count("*").alias("n_months"), F.regr_slope("anomaly", "time").alias("slope")).where("n_months > 1").select(
         "station_id", "n_months", F.col("slope").alias("trend")  # tenths a year are degrees a decade
     )
+
+
+def suspect_context(readings: DataFrame, limit: int = 1000) -> DataFrame:
+    """Each reading hotter than ``limit`` tenths with the station's nearest earlier and later ones that are not.
+
+    Of several readings at one station and time, the hottest counts. Neighbours are looked for
+    within the month first and then among the first and last reading of the other months,
+    so no task has to sort a station's whole record.
+    """
+    times = (
+        valid_readings(readings)
+        .where("obs_ts IS NOT NULL")
+        .groupBy("station_id", F.trunc("obs_ts", "month").alias("month"), "obs_ts")
+        .agg(F.max("temperature").alias("temperature"))
+        .withColumn("usual", F.when(F.col("temperature") <= limit, F.struct("obs_ts", "temperature")))
+    )
+    # A later reading is the last one in reverse order, for which a window goes through its rows only once.
+    month, station = Window.partitionBy("station_id", "month"), Window.partitionBy("station_id")
+    suspects = times.select(
+        "*",
+        F.last("usual", ignorenulls=True).over(month.orderBy("obs_ts").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.last("usual", ignorenulls=True).over(month.orderBy(F.desc("obs_ts")).rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
+    ).where(F.col("temperature") > limit)
+    months = times.groupBy("station_id", "month").agg(F.min("usual").alias("first"), F.max("usual").alias("last")).select(
+        "station_id",
+        "month",
+        F.last("last", ignorenulls=True).over(station.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)).alias("months_before"),
+        F.last("first", ignorenulls=True).over(station.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)).alias("months_after"),
+    )
+    previous, following = F.coalesce("before", "months_before"), F.coalesce("after", "months_after")
+    return suspects.join(months, ["station_id", "month"]).select(
+        "station_id",
+        "obs_ts",
+        "temperature",
+        previous.obs_ts.alias("previous_ts"),
+        previous.temperature.alias("previous_temperature"),
+        following.obs_ts.alias("next_ts"),
+        following.temperature.alias("next_temperature"),
+    )

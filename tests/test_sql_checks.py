@@ -50,6 +50,9 @@ CASES = [
     (climate.station_temperature_trends, climate.TRENDS_SQL),
     (climate.precipitation_reports, climate.PRECIPITATION_SQL),
     (climate.readings_at_suspect_times, climate.SUSPECT_TIMES_SQL),
+    (climate.suspect_reading_context, climate.SUSPECT_CONTEXT_SQL),
+    (climate.nearest_stations, climate.NEAREST_STATIONS_SQL),
+    (listening.listener_retention, listening.RETENTION_SQL),
     (listening.weekly_track_chart, listening.WEEKLY_CHART_SQL),
     (listening.daily_listens_external_programs, listening.DAILY_LISTENS_SQL),
     (listening.track_statistics, listening.TRACK_STATISTICS_SQL),
