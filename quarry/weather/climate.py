@@ -163,8 +163,9 @@ def suspect_context(readings: DataFrame, limit: int = 1000) -> DataFrame:
     """
     times = (
         valid_readings(readings)
-        .where("obs_ts IS NOT NULL")
-        .groupBy("station_id", F.trunc("obs_ts", "month").alias("month"), "obs_ts")
+        .withColumn("month", F.trunc("obs_ts", "month"))
+        .where("station_id IS NOT NULL AND month IS NOT NULL")  # as both joined sides need it, so that they share one shuffle
+        .groupBy("station_id", "month", "obs_ts")
         .agg(F.max("temperature").alias("temperature"))
         .withColumn("usual", F.when(F.col("temperature") <= limit, F.struct("obs_ts", "temperature")))
     )
