@@ -182,7 +182,7 @@ def monthly_climate(spark: SparkSession, root: str) -> DataFrame:
 CLIMATE_SQL = """
 SELECT path, CAST(substring(l, 4, 4) AS INTEGER) AS year,
   CASE WHEN regexp_full_match(trim(substring(l, 10, 2)), '[0-9]+') THEN CAST(trim(substring(l, 10, 2)) AS INTEGER) END AS month,
-  CAST(CAST(trim(substring(l, 14, 5)) AS DECIMAL(10, 1)) * 10 AS INTEGER) AS tmax_tenths
+  CAST(trunc(CAST(trim(substring(l, 14, 5)) AS DECIMAL(10, 3)) * 10) AS INTEGER) AS tmax_tenths
 FROM (SELECT path, regexp_replace(line, '\\r$', '') AS l FROM climate_lines) c
 WHERE regexp_full_match(substring(l, 4, 4), '[0-9]{4}')
   AND regexp_full_match(trim(substring(l, 14, 5)), '-?[0-9]+(\\.[0-9]+)?')

@@ -1,4 +1,4 @@
-"""File-level readers: whole files, path selection and archives.
+"""File-level readers: whole files, byte offsets of lines and path selection.
 
 Paths in results are relative to the ``root`` folder a reader was given, so
 results do not depend on where the files sit.
@@ -10,11 +10,13 @@ import datetime
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+LINES_AT_ONCE = 100_000
 
 
 def _relative(path: Column, root: str) -> Column:
@@ -53,24 +55,30 @@ def pack_small_files(files: DataFrame, out: str, n: int) -> None:
     files.select("path", "content").repartition(n).write.mode("errorifexists").parquet(out)
 
 
-def _offsets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoded(lines: pa.Array) -> pa.Array:
+    try:
+        return lines.cast(pa.string())
+    except pa.ArrowInvalid:  # bytes that are not UTF-8
+        return pa.array([line.decode("utf-8", errors="replace") for line in lines.to_pylist()], pa.string())
+
+
+def _offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths, offsets, lines = [], [], []
-        for path, content in zip(batch["path"], batch["content"]):
-            data = bytes(content)
-            start = 0
-            while start < len(data):
-                end = data.find(b"\n", start)
-                stop = len(data) if end < 0 else end
-                piece = data[start:stop]
-                if end >= 0 and piece.endswith(b"\r"):
-                    piece = piece[:-1]
-                paths.append(path)
-                offsets.append(start)
-                lines.append(piece.decode("utf-8", errors="replace"))
-                start = stop + 1
-        if paths:
-            yield pd.DataFrame({"path": paths, "offset": pd.Series(offsets, dtype="int64"), "line": lines})
+        for at in range(batch.num_rows):
+            content = batch["content"].slice(at, 1)
+            lines = pc.split_pattern(content, "\n").flatten()
+            if not len(lines):
+                continue
+            ends = np.cumsum(pc.binary_length(lines).to_numpy().astype(np.int64) + 1)
+            starts = np.concatenate([[0], ends[:-1]])
+            # What follows the last newline is a line only if it is not empty, and it keeps a carriage return.
+            whole, last = lines.slice(0, len(lines) - 1), lines.slice(len(lines) - 1)
+            whole = pc.if_else(pc.ends_with(whole, "\r"), pc.binary_slice(whole, 0, -1), whole)
+            lines = pa.concat_arrays([whole, last] if last[0].as_py() else [whole])
+            for first in range(0, len(lines), LINES_AT_ONCE):
+                text = _decoded(lines.slice(first, LINES_AT_ONCE))
+                path = pa.repeat(batch["path"][at], len(text))
+                yield pa.RecordBatch.from_arrays([path, pa.array(starts[first : first + len(text)]), text], ["path", "offset", "line"])
 
 
 def lines_with_offsets(files: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ def lines_with_offsets(files: DataFrame) -> DataFrame:
     not part of the line, and a final newline does not start another line.
     Work stays inside the task that read the file: no shuffle.
     """
-    return files.select("path", "content").mapInPandas(_offsets, "path string, offset bigint, line string")
+    return files.select("path", "content").mapInArrow(_offsets, "path string, offset bigint, line string")
 
 
 def read_lines_with_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -139,65 +147,3 @@ def read_date_range(spark: SparkSession, root: str, prefix: str, start: datetime
     return lines.select("path", F.try_to_date(F.nullif(date_text, F.lit("")), "yyyy-MM-dd").alias("date"), "line").where(
         F.col("date").isNotNull()
     )
-
-
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import gzip
-    import tarfile
-
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        for archive, location in zip(batch["archive"], batch["location"]):
-            filesystem, inner = pafs.FileSystem.from_uri(location)
-            with filesystem.open_input_stream(inner, compression=None) as raw, tarfile.open(fileobj=raw, mode="r|bz2") as tar:
-                for position, member in enumerate(tar):
-                    if not member.isfile():
-                        continue
-                    data = tar.extractfile(member).read()
-                    if member.name.endswith(".gz"):
-                        data = gzip.decompress(data)
-                    text = data.decode("utf-8", errors="replace")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    if not lines:
-                        continue
-                    yield pd.DataFrame(
-                        {
-                            "archive": archive,
-                            "position": position,
-                            "member": member.name,
-                            "line_no": pd.Series(range(len(lines)), dtype="int64"),
-                            "line": lines,
-                        }
-                    )
-
-
-def ingest_archives(work_list: DataFrame, out: str, per_task: int = 2) -> DataFrame:
-    """Unpack bzip2 tar archives of gzip text members into one gzip text output per archive.
-
-    ``work_list`` holds (archive, location) rows: a name for the output and
-    the archive's URI. The list is spread over tasks, ``per_task`` archives
-    each; a task streams its archives member by member, so no archive needs
-    to fit in memory. Each archive's lines, in member order and then line
-    order, are written gzip-compressed under ``archive=<name>``. Returns the
-    unpacked (archive, member, line_no, line) rows, checkpointed once so the
-    archives are read a single time.
-    """
-    n_archives = work_list.count()
-    tasks = max(1, -(-n_archives // per_task))
-    lines = cut_lineage(
-        work_list.repartition(tasks).mapInPandas(_unpack, "archive string, position bigint, member string, line_no bigint, line string")
-    )
-    (
-        lines.repartition("archive")
-        .sortWithinPartitions("archive", "position", "line_no")
-        .select("archive", F.col("line").alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy("archive")
-        .option("compression", "gzip")
-        .option("lineSep", "\n")
-        .text(out)
-    )
-    return lines.drop("position")

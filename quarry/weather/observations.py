@@ -19,9 +19,12 @@ MAX_LONG = 0x7FFFFFFFFFFFFFFF
 
 
 def observation_row_key(station_id, obs_ts) -> F.Column:
-    """Station id bytes followed by the reversed, big-endian epoch milliseconds."""
+    """Station id bytes followed by the reversed, big-endian epoch milliseconds.
+
+    A letter outside ASCII, as in a damaged id, takes the bytes it has in UTF-8.
+    """
     reversed_millis = F.lit(MAX_LONG).bitwiseXOR(epoch_millis(obs_ts))
-    return F.concat(F.encode(station_id, "US-ASCII"), F.unhex(F.lpad(F.hex(reversed_millis), 16, "0")))
+    return F.concat(F.encode(station_id, "UTF-8"), F.unhex(F.lpad(F.hex(reversed_millis), 16, "0")))
 
 
 def observation_row_keys(readings: DataFrame) -> DataFrame:

@@ -172,5 +172,5 @@ def parse_monthly_climate(lines: DataFrame, line_col: str = "line", keep: tuple[
         *keep,
         year_text.cast("int").alias("year"),
         F.when(month_text.rlike(r"^[0-9]+$"), month_text.try_cast("int")).alias("month"),
-        (tmax_text.cast("decimal(10,1)") * 10).cast("int").alias("tmax_tenths"),
+        (tmax_text.cast("decimal(10,3)") * 10).cast("int").alias("tmax_tenths"),  # more decimals are cut off
     )

@@ -171,3 +171,10 @@ def test_offsets_of_lines(spark):
     )
     got = sorted(tuple(r) for r in fs.lines_with_offsets(files).collect())
     assert got == [("a.txt", 0, "cherry"), ("a.txt", 7, "apple"), ("a.txt", 13, "banana"), ("b.txt", 0, "x"), ("b.txt", 3, "é"), ("b.txt", 6, "y")]
+
+
+def test_offsets_count_bytes_that_are_not_utf8(spark):
+    # Made-up damaged text: a byte that UTF-8 doesn't have, and only line ends.
+    files = spark.createDataFrame([("a", b"\xff\r\n\nz\r"), ("b", b"\n\r\n"), ("c", None)], "path string, content binary")
+    got = sorted(tuple(r) for r in fs.lines_with_offsets(files).collect())
+    assert got == [("a", 0, "\ufffd"), ("a", 3, ""), ("a", 4, "z\r"), ("b", 0, ""), ("b", 1, "")]

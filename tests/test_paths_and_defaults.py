@@ -39,17 +39,6 @@ def test_glob_matches_whole_paths(spark, tmp_path):
     assert found("{logs,other}/[^b]?") == ["logs/a1"]
 
 
-def test_archive_members_keep_their_order(spark, tmp_path):
-    with tarfile.open(tmp_path / "in.tar.bz2", "w:bz2") as tar:
-        for name in ("b.txt", "a.txt"):
-            info, data = tarfile.TarInfo(name), f"{name} 1\n{name} 2\n".encode()
-            info.size = len(data)
-            tar.addfile(info, io.BytesIO(data))
-    work = spark.createDataFrame([("in", f"file://{tmp_path}/in.tar.bz2")], "archive string, location string")
-    assert files.ingest_archives(work, f"{tmp_path}/out").columns == ["archive", "member", "line_no", "line"]
-    assert [r.value for r in spark.read.text(f"{tmp_path}/out").collect()] == ["b.txt 1", "b.txt 2", "a.txt 1", "a.txt 2"]
-
-
 def test_reuse_notices_changed_inputs_with_spaces(spark, tmp_path):
     source, saved = f"{tmp_path}/in put", f"{tmp_path}/saved"
 

@@ -101,9 +101,11 @@ def test_climate_rows_stand_alone(spark):
         "   1959   2    ---    -1.1       9   126.7      ---",
         "   1959   3  -17.5*   -1.1       9   126.7      ---  Provisional",
         "   1959   4   10.2    -1.1       9   126.7      ---\r",
+        "   1959   5   7.55    -1.1       9   126.7      ---",
+        "   1959   6  -0.19    -1.1       9   126.7      ---",
     ]
     result = parse_monthly_climate(lines_df(spark, lines)).collect()
-    assert [(r.year, r.month, r.tmax_tenths) for r in result] == [(1959, 1, 75), (1959, 3, -175), (1959, 4, 102)]
+    assert [(r.year, r.month, r.tmax_tenths) for r in result] == [(1959, 1, 75), (1959, 3, -175), (1959, 4, 102), (1959, 5, 75), (1959, 6, -1)]
 
 
 def test_row_keys_sort_newest_first_also_before_1970(spark):
@@ -113,6 +115,11 @@ def test_row_keys_sort_newest_first_also_before_1970(spark):
     assert all(len(r.row_key) == 20 and bytes(r.row_key[:12]) == b"011990-99999" for r in keys)
 
 
+def test_a_damaged_station_id_still_gets_a_row_key(spark):
+    key = observation_row_keys(parse_readings(lines_df(spark, [reading(usaf="01199é")]))).first()
+    assert bytes(key.row_key[:-8]).decode() == key.station_id == "01199é-99999"
+
+
 def test_parse_is_independent_of_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
