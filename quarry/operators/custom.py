@@ -72,9 +72,26 @@ def pipe_map_reduce(
     return pipe_rows(grouped, reducer, reduce_schema)
 
 
-# Partial results that a task gathers before it combines them, and the groups in
-# which the combined states of one key meet before the last merge.
-STATES_HELD, MERGE_GROUPS = 64, 64
+# Partial results that a task gathers before it combines them, combined states that it
+# holds at most, and the groups in which the states of one key meet before the last merge.
+STATES_HELD, ROWS_HELD, MERGE_GROUPS = 64, 500_000, 64
+
+
+def _whole_keys(batches: Iterator[pd.DataFrame], keys: list[str], combine: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted states in parts that hold all states of their keys; those of a key that fills many batches are combined."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        own, last = held[keys], held[keys].iloc[-1]
+        others = (own.ne(last) & ~(own.isna() & last.isna())).any(axis=1).to_numpy().nonzero()[0]
+        start = others[-1] + 1 if len(others) else 0
+        if start:
+            yield held.iloc[:start]
+        held = combine(held.iloc[start:])
+    if held is not None:
+        yield held
 
 
 def aggregate_custom(
@@ -85,6 +102,7 @@ def aggregate_custom(
     partial_schema: str,
     result_schema: str,
     combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+    merge_many: bool = False,
 ) -> DataFrame:
     """A user aggregate in phases, like a combiner and a reducer.
 
@@ -95,27 +113,38 @@ def aggregate_custom(
     ``combine`` folds states of any keys into fewer states of the same form. With it,
     each task combines its batches, and the states of a key are combined in separate
     groups of tasks first, so that no task has to hold all states of a hot key.
+
+    With ``merge_many``, which needs ``combine``, ``merge`` gets the states of many keys
+    at once, all of each key, and returns a row for each. A call for every single key
+    takes longer than its work where keys are many and small.
     """
+    if merge_many and combine is None:
+        raise ValueError("merge_many needs combine")
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def combined(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            if combine is None:
-                yield partial(batch)
-                continue
-            held.append(partial(batch))
+        for part in parts:
+            held.append(part)
             if len(held) == STATES_HELD:
                 held = [combine(pd.concat(held))]
+                if len(held[0]) > ROWS_HELD:
+                    yield held.pop()
         if held:
             yield combine(pd.concat(held))
 
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (partial(batch) for batch in batches if len(batch))
+        yield from combined(parts) if combine else parts
+
     states = df.mapInPandas(partials, partial_schema)
     if combine:
         spread = states.withColumn("_merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-        states = spread.groupBy(*keys, "_merge_group").applyInPandas(
-            lambda group: combine(group.drop(columns="_merge_group")), partial_schema
+        states = spread.repartition(*keys, "_merge_group").drop("_merge_group").mapInPandas(
+            lambda batches: combined(batch for batch in batches if len(batch)), partial_schema
+        )
+    if merge_many:
+        return states.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+            lambda batches: map(merge, _whole_keys(batches, keys, combine)), result_schema
         )
     return states.groupBy(*keys).applyInPandas(merge, result_schema)
 

@@ -63,12 +63,13 @@ def _add_counts(states: pd.DataFrame) -> pd.DataFrame:
 
 
 def _percentiles(states: pd.DataFrame) -> pd.DataFrame:
-    counts = states.groupby("temperature")["n"].sum().sort_index()
-    reached, total = counts.cumsum(), int(counts.sum())
-    row = {"station_id": states["station_id"].iloc[0], "month": states["month"].iloc[0], "n": total}
+    keys, counts = ["station_id", "month"], _add_counts(states)  # in order of temperature
+    of_key = counts.groupby(keys)["n"]
+    reached, total = of_key.cumsum(), of_key.transform("sum")
+    found = {"n": of_key.sum()}
     for percent in PERCENTS:
-        row[f"p{percent}"] = reached.index[(reached * 100 >= total * percent).argmax()]
-    return pd.DataFrame([row])
+        found[f"p{percent}"] = counts[reached * 100 >= total * percent].groupby(keys)["temperature"].first()
+    return pd.DataFrame(found).reset_index()
 
 
 def monthly_percentiles(readings: DataFrame) -> DataFrame:
@@ -86,6 +87,7 @@ def monthly_percentiles(readings: DataFrame) -> DataFrame:
         "station_id string, month int, temperature int, n bigint",
         "station_id string, month int, n bigint, p10 int, p50 int, p90 int",
         combine=_add_counts,
+        merge_many=True,
     )
 
 

@@ -58,6 +58,27 @@ def test_custom_two_phase_aggregate_equals_built_in(spark):
     assert sorted(mine.collect()) == sorted(built_in.collect())
 
 
+def test_custom_aggregate_merges_many_keys_in_one_call(spark, monkeypatch):
+    # One key fills many batches, 2,000 others have a row each, and one is null.
+    df = spark.range(22_000).selectExpr("if(id < 20000, 'a', if(id = 20000, null, concat('k', id))) AS k", "id AS v").repartition(5)
+    monkeypatch.setattr(custom, "ROWS_HELD", 10)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.groupby("k", as_index=False, dropna=False)["v"].sum()
+
+    def merge(states: pd.DataFrame) -> pd.DataFrame:
+        return add(states).assign(together=states["k"].nunique())
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        mine = custom.aggregate_custom(df, ["k"], add, merge, "k string, v long", "k string, v long, together long", combine=add, merge_many=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    built_in = df.groupBy("k").agg(F.sum("v")).collect()
+    assert sorted((str(r.k), r.v) for r in mine) == sorted((str(k), v) for k, v in built_in)
+    assert max(r.together for r in mine) > 50
+
+
 def test_reduce_groups_streams_each_group_in_order(spark):
     # One key holds most rows, in many more batches than one; another is null.
     df = spark.range(50_000).selectExpr("if(id % 10 = 0, if(id % 20 = 0, null, 'b'), 'a') AS k", "id * 7919 % 50000 AS v")
