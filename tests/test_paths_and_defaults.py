@@ -4,8 +4,10 @@ import datetime
 import glob
 import io
 import json
+import os
 import tarfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.time import parse_time, time_parts
@@ -30,6 +32,23 @@ def test_paths_with_spaces(spark, tmp_path):
     assert sorted((r.offset, r.line) for r in offsets) == [(0, "one"), (5, "two\r")]
 
 
+def test_partitioned_text_keeps_keys_and_lines(spark, tmp_path):
+    keys = [("a/b c", "1%2"), ("a/b c", None), ("é=x", "1"), (None, "")]
+    lines = [(*key, line) for key in keys for line in ("one\r", "", " two", "one\r")] + [("busy", "1", "x" * 100)] * 25_000
+    df = spark.createDataFrame(lines, "k string, part string, line string").repartition(3)
+    out = f"{tmp_path}/by key+1%20"
+    files = layout.write_partitioned_text(df, out, ["k", "part"], "line")
+    assert files.select("k", "part").distinct().count() == 5
+    assert all(os.path.exists(f"{out}/{r.location}") for r in files.collect())
+    expected = sorted((str(k), str(part or None), line) for k, part, line in lines)
+    found = layout.read_partitioned_text(spark, out, ["k", "part"])
+    assert sorted((str(r.k), str(r.part), r.line) for r in found.collect()) == expected
+    by_spark = spark.read.schema("line string, k string, part string").option("lineSep", "\n").text(out)
+    assert sorted((str(r.k), str(r.part), r.line) for r in by_spark.collect()) == expected
+    with pytest.raises(FileExistsError):
+        layout.write_partitioned_text(df, out, ["k", "part"], "line")
+
+
 def test_glob_matches_whole_paths(spark, tmp_path):
     for name in ("logs/a1", "logs/b1", "logs/day/a1"):
         (tmp_path / name).parent.mkdir(exist_ok=True, parents=True)
