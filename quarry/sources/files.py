@@ -8,15 +8,21 @@ from __future__ import annotations
 
 import datetime
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import file_uri, scratch_path
+
 LINES_AT_ONCE = 100_000
+BATCH_BYTES = 4 << 20
+# Files, and their bytes, after which a share of a file list is full.
+SHARE_FILES, SHARE_BYTES = 2_000, 16 << 20
 
 
 def _relative(path: Column, root: str) -> Column:
@@ -91,10 +97,84 @@ def lines_with_offsets(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_offsets, "path string, offset bigint, line string")
 
 
+def _is_folder(uri: str) -> bool:
+    try:
+        filesystem, inner = fs.FileSystem.from_uri(uri)
+        return filesystem.get_file_info(inner).type == fs.FileType.Directory
+    except (pa.ArrowInvalid, OSError):
+        return False
+
+
+def _is_hidden(name: str) -> bool:
+    """Names that Spark's readers pass over."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _list_shares(base: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Walks folders below ``base`` and deals their files into shares of limited size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = fs.FileSystem.from_uri(base)
+        root = root.rstrip("/")
+        share, size = [], 0
+        folders = [name for batch in batches for name in batch["folder"].to_pylist()]
+        while folders:
+            for found in filesystem.get_file_info(fs.FileSelector(f"{root}/{folders.pop()}".rstrip("/"))):
+                if _is_hidden(found.base_name):
+                    continue
+                name = found.path[len(root) + 1 :]
+                if found.type == fs.FileType.Directory:
+                    folders.append(name)
+                elif found.size:
+                    share.append(name)
+                    size += found.size
+                if len(share) >= SHARE_FILES or size >= SHARE_BYTES:
+                    yield pa.RecordBatch.from_pydict({"paths": [share]})
+                    share, size = [], 0
+        if share:
+            yield pa.RecordBatch.from_pydict({"paths": [share]})
+
+    return run
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches put together."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BATCH_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def read_lines_with_offsets(spark: SparkSession, root: str) -> DataFrame:
-    """``lines_with_offsets`` over the files under ``root`` (relative paths)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return lines_with_offsets(files.select(_relative(F.col("_metadata.file_path"), root).alias("path"), "content"))
+    """``lines_with_offsets`` over the files under ``root`` (relative paths).
+
+    There may be millions of small files. A task lists them, their list is stored in
+    shares, and each task opens the files of its shares; lines are not shuffled. Globs and
+    file systems that Arrow can't open are read by Spark's binary-file source, a few files a task.
+    """
+    base = file_uri(root)
+    if not _is_folder(base):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        return lines_with_offsets(files.select(_relative(F.col("_metadata.file_path"), root).alias("path"), "content"))
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, inner = fs.FileSystem.from_uri(base)
+        for batch in batches:
+            for path in batch["paths"].flatten().to_pylist():
+                with filesystem.open_input_stream(f"{inner.rstrip('/')}/{path}", compression=None) as file:
+                    yield pa.RecordBatch.from_pydict({"path": [path], "content": pa.array([file.read()], pa.binary())})
+
+    listed = scratch_path(spark, "file-list")
+    top = spark.createDataFrame([("",)], "folder string").coalesce(1)
+    # A file for each share, so that they can be dealt to tasks as they are read.
+    top.mapInArrow(_list_shares(base), "paths array<string>").write.option("maxRecordsPerFile", 1).parquet(listed)
+    shares = spark.read.schema("paths array<string>").parquet(listed)
+    return shares.mapInArrow(lambda batches: _gathered(_offsets(contents(batches))), "path string, offset bigint, line string")
 
 
 def read_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:

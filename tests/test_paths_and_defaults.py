@@ -32,6 +32,23 @@ def test_paths_with_spaces(spark, tmp_path):
     assert sorted((r.offset, r.line) for r in offsets) == [(0, "one"), (5, "two\r")]
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path, monkeypatch):
+    for i in range(300):
+        folder = tmp_path / "in put" / f"{i % 3}" / "x=%41"
+        folder.mkdir(exist_ok=True, parents=True)
+        (folder / f"{i}.txt").write_text(f"first {i}\nsecond\n")
+    (folder / ".hidden").write_text("left out")
+    (folder / "_hidden").write_text("left out")
+    expected = sorted((f"{i % 3}/x=%41/{i}.txt", *line) for i in range(300) for line in ((0, f"first {i}"), (7 + len(str(i)), "second")))
+    found = files.read_lines_with_offsets(spark, f"{tmp_path}/in put")
+    assert sorted(map(tuple, found.collect())) == expected
+    assert found.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(files, "SHARE_FILES", 7)
+    assert sorted(map(tuple, files.read_lines_with_offsets(spark, f"file:{tmp_path}/in put/").collect())) == expected
+    by_glob = files.read_lines_with_offsets(spark, f"{tmp_path}/in*/0")
+    assert by_glob.count() == 200
+
+
 def test_partitioned_text_keeps_keys_and_lines(spark, tmp_path):
     keys = [("a/b c", "1%2"), ("a/b c", None), ("é=x", "1"), (None, "")]
     lines = [(*key, line) for key in keys for line in ("one\r", "", " two", "one\r")] + [("busy", "1", "x" * 100)] * 25_000
