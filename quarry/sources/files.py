@@ -68,23 +68,36 @@ def _decoded(lines: pa.Array) -> pa.Array:
         return pa.array([line.decode("utf-8", errors="replace") for line in lines.to_pylist()], pa.string())
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Adjacent files of up to ``BATCH_BYTES`` together; a larger one comes alone."""
+    first = size = 0
+    for at, own in enumerate(pc.binary_length(batch["content"]).to_pylist()):
+        if at > first and size + (own or 0) > BATCH_BYTES:
+            yield batch.slice(first, at - first)
+            first, size = at, 0
+        size += own or 0
+    yield batch.slice(first)
+
+
 def _offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(batch.num_rows):
-            content = batch["content"].slice(at, 1)
-            lines = pc.split_pattern(content, "\n").flatten()
-            if not len(lines):
-                continue
-            ends = np.cumsum(pc.binary_length(lines).to_numpy().astype(np.int64) + 1)
-            starts = np.concatenate([[0], ends[:-1]])
-            # What follows the last newline is a line only if it is not empty, and it keeps a carriage return.
-            whole, last = lines.slice(0, len(lines) - 1), lines.slice(len(lines) - 1)
-            whole = pc.if_else(pc.ends_with(whole, "\r"), pc.binary_slice(whole, 0, -1), whole)
-            lines = pa.concat_arrays([whole, last] if last[0].as_py() else [whole])
-            for first in range(0, len(lines), LINES_AT_ONCE):
-                text = _decoded(lines.slice(first, LINES_AT_ONCE))
-                path = pa.repeat(batch["path"][at], len(text))
-                yield pa.RecordBatch.from_arrays([path, pa.array(starts[first : first + len(text)]), text], ["path", "offset", "line"])
+    for files in (portion for batch in batches for portion in _portions(batch)):
+        by_file = pc.split_pattern(files["content"], "\n")
+        lines, file = by_file.flatten(), pc.list_parent_indices(by_file).to_numpy()
+        if not len(lines):
+            continue
+        sizes = pc.binary_length(lines).to_numpy().astype(np.int64) + 1
+        starts = np.cumsum(sizes) - sizes
+        turns = file[1:] != file[:-1]
+        begins, last = np.append(True, turns), np.append(turns, True)
+        offsets = starts - np.maximum.accumulate(np.where(begins, starts, 0))
+        # What follows the last newline is a line only if it is not empty, and it keeps a carriage return.
+        returns = pc.and_(pc.ends_with(lines, "\r"), pa.array(~last))
+        lines = pc.if_else(returns, pc.binary_slice(lines, 0, -1), lines)
+        kept = np.flatnonzero(~last | (sizes > 1))
+        for first in range(0, len(kept), LINES_AT_ONCE):
+            own = kept[first : first + LINES_AT_ONCE]
+            columns = [files["path"].take(pa.array(file[own])), pa.array(offsets[own]), _decoded(lines.take(pa.array(own)))]
+            yield pa.RecordBatch.from_arrays(columns, ["path", "offset", "line"])
 
 
 def lines_with_offsets(files: DataFrame) -> DataFrame:
@@ -137,19 +150,6 @@ def _list_shares(base: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, with small batches put together."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= BATCH_BYTES:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, size = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-
-
 def read_lines_with_offsets(spark: SparkSession, root: str) -> DataFrame:
     """``lines_with_offsets`` over the files under ``root`` (relative paths).
 
@@ -164,17 +164,26 @@ def read_lines_with_offsets(spark: SparkSession, root: str) -> DataFrame:
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, inner = fs.FileSystem.from_uri(base)
-        for batch in batches:
-            for path in batch["paths"].flatten().to_pylist():
-                with filesystem.open_input_stream(f"{inner.rstrip('/')}/{path}", compression=None) as file:
-                    yield pa.RecordBatch.from_pydict({"path": [path], "content": pa.array([file.read()], pa.binary())})
+        together = lambda: pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(held, pa.binary())], ["path", "content"])
+        paths, held, size = [], [], 0
+        for path in (path for batch in batches for path in batch["paths"].flatten().to_pylist()):
+            with filesystem.open_input_stream(f"{inner.rstrip('/')}/{path}", compression=None) as file:
+                content = file.read()
+            if held and size + len(content) > BATCH_BYTES:
+                yield together()
+                paths, held, size = [], [], 0
+            paths.append(path)
+            held.append(content)
+            size += len(content)
+        if held:
+            yield together()
 
     listed = scratch_path(spark, "file-list")
     top = spark.createDataFrame([("",)], "folder string").coalesce(1)
     # A file for each share, so that they can be dealt to tasks as they are read.
     top.mapInArrow(_list_shares(base), "paths array<string>").write.option("maxRecordsPerFile", 1).parquet(listed)
     shares = spark.read.schema("paths array<string>").parquet(listed)
-    return shares.mapInArrow(lambda batches: _gathered(_offsets(contents(batches))), "path string, offset bigint, line string")
+    return shares.mapInArrow(lambda batches: _offsets(contents(batches)), "path string, offset bigint, line string")
 
 
 def read_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:

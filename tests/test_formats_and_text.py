@@ -4,6 +4,7 @@ import json
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,3 +179,11 @@ def test_offsets_count_bytes_that_are_not_utf8(spark):
     files = spark.createDataFrame([("a", b"\xff\r\n\nz\r"), ("b", b"\n\r\n"), ("c", None)], "path string, content binary")
     got = sorted(tuple(r) for r in fs.lines_with_offsets(files).collect())
     assert got == [("a", 0, "\ufffd"), ("a", 3, ""), ("a", 4, "z\r"), ("b", 0, ""), ("b", 1, "")]
+
+
+def test_lines_of_many_small_files_share_batches():
+    contents = [b"one\r\ntwo", b"", None, b"\n", b"three\r"] * 200
+    batch = pa.RecordBatch.from_pydict({"path": [str(i) for i in range(1000)], "content": pa.array(contents, pa.binary())})
+    (found,) = fs._offsets(iter([batch]))
+    assert found.num_rows == 800
+    assert list(zip(*found.slice(0, 4).to_pydict().values())) == [("0", 0, "one"), ("0", 5, "two"), ("3", 0, ""), ("4", 0, "three\r")]
