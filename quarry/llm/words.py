@@ -8,12 +8,12 @@ dictionary of the words it has met; the library encodes the rest.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 450_000
@@ -22,7 +22,11 @@ SLICE_CHARS = 1_000_000
 # Marks that end a word's letters without joining them in any way.
 CLOSING = ".,;:!?|%*#&)"
 # Special tokens, and characters that Python takes for white space and the library may not.
-UNUSUAL = re.compile("<\\||[\x1c-\x1f\x85]")
+UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
+# Of the 256 Latin-1 characters: their lower case, and whether each is a letter (4), a closing mark (1) or neither (0).
+LATIN = bytes(range(256)).decode("latin-1")
+LATIN_SMALL = LATIN.lower().encode("latin-1")
+LATIN_KINDS = bytes(4 if c.isalpha() else c in CLOSING for c in LATIN)
 
 
 class Pieces(dict):
@@ -86,9 +90,24 @@ class WordIds:
         """The ids of a whole text; null counts as empty."""
         if not text:
             return b""
-        if UNUSUAL.search(text):
+        if any(mark in text for mark in UNUSUAL):
             return self.encoded(text)
-        return b"".join(b"".join(map(self.known.__getitem__, part.split())) for part in slices(text))
+        return b"".join(b"".join(map(self.known.__getitem__, pieces(part))) for part in slices(text))
+
+
+def pieces(text: str) -> list[str]:
+    """The parts of a text that the tokenizer encodes independently of each other.
+
+    They end at white space. Latin-1 text is put in lower case and also cut between a letter and
+    a closing mark, so that each word is looked up in one form only.
+    """
+    try:
+        small = text.encode("latin-1").translate(LATIN_SMALL)
+    except UnicodeEncodeError:
+        return text.split()
+    kinds = np.frombuffer(small.translate(LATIN_KINDS), np.int8)
+    cuts = np.flatnonzero(np.diff(kinds) == -3) + 1
+    return np.insert(np.frombuffer(small, np.uint8), cuts, ord(" ")).tobytes().decode("latin-1").split()
 
 
 def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
