suspect_reading_context: shuffle the readings once

Symptom: The query wrote 140 MB and read 166 MB of shuffle data for 0.05 GB of weather lines.
Evidence: Its plan had 6 exchanges and 7 sorts: readings moved once to drop repeated ones and again by month, and a summary of each month moved twice more for a join.
Fix: Readings move once, by station and year, where one sort serves to drop repeated ones and to find both neighbours; only suspect readings and each year's first and last usual ones move again, and there is no join or broadcast.
Effect: at 1 GB of input CPU 441 -> 320 s, shuffle 1.43 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 386 -> 101 MB; at 6 GB of input CPU 1650 -> 1076 s, shuffle 8.55 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 437 -> 299 s, shuffle 1.43 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 386 -> 101 MB.

@@ -2,7 +2,8 @@
 
 Every function takes parsed readings (``parse_readings``) with the ``day`` that
 ``with_day`` adds. A station that sends a large share of all lines costs each
-task a few partial rows, since all of them first aggregate per day or month.
+task a few partial rows, since all of them first aggregate per day or month;
+``suspect_context``, which needs single readings, splits such a station by year.
 """
 
 from __future__ import annotations
@@ -156,41 +157,58 @@ def temperature_trends(readings: DataFrame) -> DataFrame:
     )
 
 
+def _with_nearest_usual(times: DataFrame, period: str, limit: int) -> DataFrame:
+    """Add ``usual``, set for readings up to ``limit``, and the nearest such ones ``before`` and ``after`` in the station's ``period``."""
+    in_order = Window.partitionBy("station_id", period).orderBy("obs_ts")
+    return times.withColumn("usual", F.when(F.col("temperature") <= limit, F.struct("obs_ts", "temperature"))).withColumns(
+        {"before": F.expr("lag(usual) IGNORE NULLS").over(in_order), "after": F.expr("lead(usual) IGNORE NULLS").over(in_order)}
+    )
+
+
 def suspect_context(readings: DataFrame, limit: int = 1000) -> DataFrame:
     """Each reading hotter than ``limit`` tenths with the station's nearest earlier and later ones that are not.
 
     Of several readings at one station and time, the hottest counts. Neighbours are looked for
-    within the month first and then among the first and last reading of the other months,
-    so no task has to sort a station's whole record.
+    within the year first. Only the suspect readings that lack one there are then sorted together
+    with the first and last usual readings of all the station's years.
     """
+    suspect = F.col("temperature") > limit
+    same_time = Window.partitionBy("station_id", "year", "obs_ts").orderBy(F.desc("temperature"))
     times = (
         valid_readings(readings)
-        .withColumn("month", F.trunc("obs_ts", "month"))
-        .where("station_id IS NOT NULL AND month IS NOT NULL")  # as both joined sides need it, so that they share one shuffle
-        .groupBy("station_id", "month", "obs_ts")
-        .agg(F.max("temperature").alias("temperature"))
-        .withColumn("usual", F.when(F.col("temperature") <= limit, F.struct("obs_ts", "temperature")))
+        .where("station_id IS NOT NULL AND obs_ts IS NOT NULL")
+        .select("station_id", "obs_ts", "temperature")
+        .repartition("station_id", F.year("obs_ts"))  # one shuffle and one sort serve both windows within a year
+        .withColumn("year", F.year("obs_ts"))
+        .withColumn("place", F.row_number().over(same_time))
+        .where("place = 1")
     )
-    # A later reading is the last one in reverse order, for which a window goes through its rows only once.
-    month, station = Window.partitionBy("station_id", "month"), Window.partitionBy("station_id")
-    suspects = times.select(
-        "*",
-        F.last("usual", ignorenulls=True).over(month.orderBy("obs_ts").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.last("usual", ignorenulls=True).over(month.orderBy(F.desc("obs_ts")).rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
-    ).where(F.col("temperature") > limit)
-    months = times.groupBy("station_id", "month").agg(F.min("usual").alias("first"), F.max("usual").alias("last")).select(
-        "station_id",
-        "month",
-        F.last("last", ignorenulls=True).over(station.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)).alias("months_before"),
-        F.last("first", ignorenulls=True).over(station.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)).alias("months_after"),
+    at_edge = F.col("before").isNull() | F.col("after").isNull()
+    kept = (
+        _with_nearest_usual(times, "year", limit)
+        .where(suspect | (F.col("usual").isNotNull() & at_edge))
+        .select(
+            "station_id",
+            "obs_ts",
+            "temperature",
+            F.when(suspect, F.col("before")).alias("before_in_year"),
+            F.when(suspect, F.col("after")).alias("after_in_year"),
+            # Rows without it are searched across years; suspects that have both neighbours stay apart from them.
+            F.when(~at_edge, F.col("year")).alias("settled_year"),
+        )
+        .repartition("station_id", "settled_year")  # before the columns that the next search adds
     )
-    previous, following = F.coalesce("before", "months_before"), F.coalesce("after", "months_after")
-    return suspects.join(months, ["station_id", "month"]).select(
-        "station_id",
-        "obs_ts",
-        "temperature",
-        previous.obs_ts.alias("previous_ts"),
-        previous.temperature.alias("previous_temperature"),
-        following.obs_ts.alias("next_ts"),
-        following.temperature.alias("next_temperature"),
+    previous, following = F.coalesce("before_in_year", "before"), F.coalesce("after_in_year", "after")
+    return (
+        _with_nearest_usual(kept, "settled_year", limit)
+        .where(suspect)
+        .select(
+            "station_id",
+            "obs_ts",
+            "temperature",
+            previous.obs_ts.alias("previous_ts"),
+            previous.temperature.alias("previous_temperature"),
+            following.obs_ts.alias("next_ts"),
+            following.temperature.alias("next_temperature"),
+        )
     )

@@ -4,7 +4,7 @@ All lines and positions are made up for the tests.
 """
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from math import asin, cos, radians, sin, sqrt
 
 from quarry.listening.tracks import retention
@@ -84,6 +84,44 @@ def test_suspect_readings_find_their_neighbours_in_other_months(spark):
     ]
 
 
+def _suspects_by_scan(rows, limit):
+    hottest = {}
+    for station, ts, temperature, status in rows:
+        if status == "valid" and None not in (station, ts, temperature):
+            hottest[station, ts] = max(temperature, hottest.get((station, ts), temperature))
+    found = set()
+    for (station, ts), temperature in hottest.items():
+        if temperature > limit:
+            usual = [(t, v) for (s, t), v in hottest.items() if s == station and v <= limit]
+            before = max((u for u in usual if u[0] < ts), default=(None, None))
+            after = min((u for u in usual if u[0] > ts), default=(None, None))
+            found.add((station, ts, temperature, *before, *after))
+    return found
+
+
+def test_suspect_readings_among_repeated_and_incomplete_rows(spark):
+    draw = random.Random(3)
+    rows = []
+    for _ in range(1500):
+        station = draw.choice(["a", "a", "a", "b", "c", "", None])
+        ts = draw.choice([datetime(1999, 12, 31, 22), datetime(2003, 1, 1), datetime(2003, 6, 1), datetime(2010, 1, 1)]) + timedelta(hours=draw.randrange(90))
+        if station == "b":
+            ts = ts.replace(year=1960 + draw.randrange(60))  # few readings a year
+        hot = station == "c" or ts.year == 2003 and ts.month == 6  # nothing usual for long
+        rows.append((station, draw.choice([ts] * 9 + [None]), draw.choice([None, 2000, 1001] + [1500 if hot else draw.randrange(-300, 1001)] * 6), draw.choice(["valid"] * 5 + ["missing"])))
+    rows += rows[:200]
+    found = suspect_context(spark.createDataFrame(rows, "station_id string, obs_ts timestamp_ntz, temperature int, status string")).collect()
+    assert len(found) == len(set(found)) > 100
+    assert set(map(tuple, found)) == _suspects_by_scan(rows, 1000)
+
+
+def test_suspect_readings_shuffle_the_readings_once(spark):
+    plan = suspect_context(parse_readings(lines_df(spark, [reading()])))._jdf.queryExecution().executedPlan().toString()
+    # All readings by station and year, then the few that other years can need.
+    assert plan.count("Exchange") == 2
+    assert "Join" not in plan
+
+
 def test_retention_has_a_row_for_weeks_without_listeners(spark):
     lines = [
         ("listens/2024-01-01/a", "1 7 1 0 0"),
